@@ -8,11 +8,15 @@ Arrow-batched Python helper; every other row sends it only a null.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
+import orderlake.functions.json as _json_helpers
 from orderlake.functions.json import (
     ORDER_FIELDS,
     fully_split,
@@ -26,6 +30,11 @@ from orderlake.functions.json import (
 from orderlake.functions.numbers import parse_amount
 from orderlake.functions.text import as_column
 
+# The Python helpers travel with the tasks, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(_json_helpers)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Reasons a record is set aside, in the order they are tested.
 UNPARSEABLE = "unparseable"
 NESTED = "nested"
