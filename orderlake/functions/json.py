@@ -44,7 +44,7 @@ ORDER_FIELDS = (
 
 def non_space_length(c: Column) -> Column:
     """Characters that are not JSON white space."""
-    return F.length(c) - F.length(F.translate(c, JSON_SPACE, ""))
+    return F.length(F.translate(c, JSON_SPACE, ""))
 
 
 def regex_objects(body: str | Column) -> Column:

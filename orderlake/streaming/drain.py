@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,15 +44,25 @@ def orders_from_records(good: DataFrame, tag: str = STREAM_TAG, at: dt.datetime
     return clean_orders(text, tag, at, parse_time=True)
 
 
-def split_and_clean(bodies: DataFrame, tag: str = STREAM_TAG, at: dt.datetime | None = None,
-                    keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """(clean orders, error records) from delivered file bodies."""
-    pieces = classify_records(events.split_bodies(bodies, "body", keep=("object_key", *keep)))
+def classified_pieces(bodies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Delivered file bodies split into JSON objects, each with its error reason."""
+    return classify_records(events.split_bodies(bodies, "body", keep=("object_key", *keep)))
+
+
+def clean_and_errors(pieces: DataFrame, tag: str = STREAM_TAG, at: dt.datetime | None = None,
+                     keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(clean orders, error records) from classified pieces."""
     good = pieces.where(F.col("reason").isNull())
     bad = pieces.where(F.col("reason").isNotNull()).select(*ERROR_COLUMNS, *keep)
     return orders_from_records(good, tag, at, keep), bad
 
 
+def split_and_clean(bodies: DataFrame, tag: str = STREAM_TAG, at: dt.datetime | None = None,
+                    keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(clean orders, error records) from delivered file bodies."""
+    return clean_and_errors(classified_pieces(bodies, keep), tag, at, keep)
+
+
 def read_raw_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed files under raw_root at any depth as a stream of (object_key, body)."""
     reader = (spark.readStream.format("text").option("wholetext", "true")
@@ -69,8 +80,9 @@ def load_id_for(stream_name: str, batch_id: int) -> str:
 def _write_batch(bodies: DataFrame, batch_id: int, stream_name: str, clean_path: str, error_path: str,
                  rules: list[quality.Rule] | None, report_path: str | None) -> None:
     load_id = load_id_for(stream_name, batch_id)
-    orders, bad = split_and_clean(bodies)
-    bodies.persist()
+    # Split once: both the clean write and the error write read these pieces.
+    pieces = classified_pieces(bodies).persist(StorageLevel.MEMORY_AND_DISK)
+    orders, bad = clean_and_errors(pieces)
     try:
         if rules is not None:
             report = quality.validate(orders.select(*ORDER_FIELDS), rules)
@@ -85,7 +97,7 @@ def _write_batch(bodies: DataFrame, batch_id: int, stream_name: str, clean_path:
                                   "routed_at": F.current_timestamp()})
         write_loads(errors, error_path)
     finally:
-        bodies.unpersist()
+        pieces.unpersist()
 
 
 def drain_backlog(spark: SparkSession, raw_root: str, clean_path: str, error_path: str, checkpoint: str,
