@@ -83,3 +83,39 @@ def load_latency(df: DataFrame) -> DataFrame:
     )
     delay = (F.unix_micros("processed_at") - ntz_to_epoch_micros(F.col("newest_event"))) / 1e6
     return per_load.withColumn("delay_seconds", delay.cast("double"))
+
+
+def load_duplicates(df: DataFrame, key: tuple[str, ...] = ("input_source", "load_id")) -> DataFrame:
+    """Per load: rows, distinct rows and the exact duplicates among them, and
+    the load it re-runs when its id ends in -rerun. Identical rows are counted
+    together first (a partial aggregate on every column), so a row repeated
+    many times costs one row per task before the shuffle."""
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_load = copies.groupBy(*key).agg(
+        F.sum("_copies").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+    )
+    rerun_of = F.when(F.col("load_id").endswith("-rerun"),
+                      F.regexp_replace("load_id", "-rerun$", ""))
+    return per_load.select(*key, "row_count", "distinct_rows",
+                           (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"),
+                           rerun_of.alias("rerun_of"))
+
+
+def listed_performance(orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """Store performance beside the store list: every listed store (with zero
+    orders when it has none), every store id the orders name that the list
+    lacks, and the rows without a store id. Orders are aggregated to one row
+    per store id before the join, so the join sees one row per store on each
+    side whatever the skew of the orders."""
+    perf = with_avg_ticket(orders.groupBy("store_id").agg(*money_aggregates("amount")))
+    listed = stores.select("store_id", "store_name", "restaurant", "city", "closed_on",
+                           F.lit(True).alias("listed"))
+    joined = perf.join(listed, "store_id", "full_outer")
+    return joined.select(
+        "store_id", "store_name", "restaurant", "city",
+        F.coalesce("listed", F.lit(False)).alias("listed"),
+        (F.col("listed").isNotNull() & F.col("closed_on").isNull()).alias("open"),
+        F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
+        "revenue", "avg_ticket",
+    )

@@ -259,3 +259,22 @@ def raw_object_size_report(spark: SparkSession, root: str) -> DataFrame:
 def concatenated_json_scan(spark: SparkSession, root: str) -> DataFrame:
     """One row per JSON object (or leftover text) of each delivered file."""
     return events.split_bodies(read_table(spark, root, "raw_objects"), "body", keep=("object_key",))
+
+
+# Audits of the clean table and the stream.
+
+def load_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per load: rows, distinct rows, exact duplicates, and the load a -rerun
+    copy repeats."""
+    return metrics.load_duplicates(_lake(spark, root))
+
+
+def stream_resend_report(spark: SparkSession, root: str) -> DataFrame:
+    """Decodable orders sent more than once, per arrival date of the first copy."""
+    return monitoring.resent_records(_stream(spark, root))
+
+
+def listed_store_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Store performance beside the store list, unlisted and missing store ids
+    included."""
+    return metrics.listed_performance(_lake(spark, root), read_table(spark, root, "stores"))
