@@ -28,6 +28,15 @@ from orderlake.sources.lake import write_loads
 
 ERROR_COLUMNS = ("object_key", "ordinal", "record", "reason")
 
+# The drain's error table as written: the pieces, the routing stamp and the load partition columns.
+ERROR_SCHEMA = ("object_key string, ordinal int, record string, reason string, routed_at timestamp, "
+                "input_source string, load_id string")
+
+
+def read_errors(spark: SparkSession, error_path: str) -> DataFrame:
+    """The drain's error table; empty, not an error, when nothing was set aside."""
+    return spark.read.schema(ERROR_SCHEMA).option("basePath", error_path).parquet(error_path)
+
 
 def classify_records(pieces: DataFrame) -> DataFrame:
     """Adds `reason` to split pieces: incomplete pieces are unparseable; complete

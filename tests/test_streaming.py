@@ -47,8 +47,9 @@ def test_drain_restart_loads_each_file_once(spark, scratch):
     assert sorted(r["order_id"] for r in clean.collect()) == ["u-1", "u-2", "u-3", "u-4", "u-5"]
     assert clean.where(F.col("order_id") == "u-4").first()["city"] == "New York"
     assert clean.select("load_id").distinct().count() == 2
-    errors = spark.read.parquet(f"{base}/errors")
+    errors = drain.read_errors(spark, f"{base}/errors")
     assert sorted(r["reason"] for r in errors.collect()) == ["nested", "unparseable"]
+    assert errors.where(F.col("load_id").isNull() | F.col("record").isNull()).count() == 0
 
 
 def test_gated_drain_stops_on_a_bad_batch(spark, scratch):
