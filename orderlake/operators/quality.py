@@ -213,7 +213,11 @@ def unexpected_values(df: DataFrame, rules: Sequence[Rule] | None = None, n: int
 def gate_decisions(df: DataFrame, rules: Sequence[Rule] | None = None, by: Sequence[str] = ("file_name",)) -> DataFrame:
     """Per group (an export): passed when every rule succeeds, and the sorted
     names of the failing rules."""
-    report = validate(df, rules, by)
+    return decisions_from_report(validate(df, rules, by), by)
+
+
+def decisions_from_report(report: DataFrame, by: Sequence[str] = ("file_name",)) -> DataFrame:
+    """Gate decisions per group from a validate() report grouped by `by`."""
     return report.groupBy(*by).agg(
         F.bool_and("success").alias("passed"),
         F.sort_array(F.collect_set(F.when(~F.col("success"), F.col("rule")))).alias("failed_rules"),
