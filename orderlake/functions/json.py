@@ -1,15 +1,14 @@
 """JSON order objects: splitting delivered text into objects and classifying them.
 
 Delivered stream files hold JSON objects back to back, with or without line
-breaks. Splitting and classification run as JVM regular expressions; only the
-rare text that those cannot settle exactly (stray or cut-off text, or nesting
-deeper than the bounded pattern) goes through a small Python scanner.
+breaks. Splitting and classification run as JVM regular expressions; the rare
+text that those cannot settle exactly (stray or cut-off text, or nesting deeper
+than the bounded pattern) is scanned token by token with a higher-order
+function, still inside the JVM.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,66 +58,76 @@ def fully_split(body: str | Column, objects: Column) -> Column:
     return non_space_length(as_column(body)) == covered
 
 
-# Python scanner for the text the patterns cannot settle exactly.
-_TOKEN = re.compile(r'[^{}"]+|"(?:[^"\\]|\\[\s\S])*"|"[\s\S]*|[{}]')
-
-
-def _object_end(text: str, start: int) -> int | None:
-    depth = 0
-    for m in _TOKEN.finditer(text, start):
-        t = m.group()
-        if t == "{":
-            depth += 1
-        elif t == "}":
-            depth -= 1
-            if depth == 0:
-                return m.end()
-    return None
-
-
-def split_objects(text: str | None) -> list[tuple[str, bool]]:
-    """Splits text into top-level JSON objects by brace matching (braces inside
-    strings do not count). Returns (text, complete) pairs: complete objects, and
-    any other non-space text as one incomplete piece running to the next object
-    or the end."""
-    out: list[tuple[str, bool]] = []
-    if not text:
-        return out
-    i, n, stray = 0, len(text), None
-    while i < n:
-        ch = text[i]
-        if ch == "{":
-            if stray is not None:
-                out.append((text[stray:i], False))
-                stray = None
-            end = _object_end(text, i)
-            if end is None:
-                out.append((text[i:], False))
-                return out
-            out.append((text[i:end], True))
-            i = end
-        else:
-            if stray is None and ch not in JSON_SPACE:
-                stray = i
-            i += 1
-    if stray is not None:
-        out.append((text[stray:], False))
-    return out
-
-
-def is_one_object(text: str | None) -> str:
-    """Exact classification of a payload: 'flat', 'nested' or 'unparseable'."""
-    import json
-
-    if text is None:
-        return "unparseable"
-    try:
-        value = json.loads(text)
-    except ValueError:
-        return "unparseable"
-    if not isinstance(value, dict):
-        return "unparseable"
-    return "nested" if any(isinstance(v, (dict, list)) for v in value.values()) else "flat"
+# Tokens of JSON text, together covering every character: a run without braces
+# or quotes, a string (or a string cut off by the end of the text), or one brace.
+TOKEN = r'[^{}"]++|"(?:[^"\\]++|\\[\s\S])*+"|"[\s\S]*+|[{}]'
+
+def _piece(s: Column, e: Column, complete: bool) -> Column:
+    return F.struct(s.alias("s"), e.alias("e"), F.lit(complete).alias("complete"))
+
+
+def _step(state: Column, tok: Column) -> Column:
+    """One token of the scan: brace depth outside strings, the start of the
+    open object or stray text, and the pieces closed so far (character offsets,
+    end exclusive)."""
+    depth, pos, start, stray, pieces = (state[f] for f in ("depth", "pos", "start", "stray", "pieces"))
+    n = F.length(tok)
+    lead = n - F.length(F.ltrim(tok, F.lit(JSON_SPACE)))
+    has_text = lead < n
+    opens, closes = tok == "{", tok == "}"
+    close_stray = F.when(stray >= 0, F.concat(pieces, F.array(_piece(stray, pos, False)))).otherwise(pieces)
+    top = F.when(opens, F.struct(F.lit(1).alias("depth"), (pos + n).alias("pos"), pos.alias("start"),
+                                 F.lit(-1).alias("stray"), close_stray.alias("pieces"))) \
+        .otherwise(F.struct(depth.alias("depth"), (pos + n).alias("pos"), start.alias("start"),
+                            F.when((stray < 0) & has_text, pos + lead).otherwise(stray).alias("stray"),
+                            pieces.alias("pieces")))
+    inner_depth = depth + F.when(opens, 1).when(closes, -1).otherwise(0)
+    done = closes & (depth == 1)
+    inner = F.struct(inner_depth.alias("depth"), (pos + n).alias("pos"),
+                     F.when(done, F.lit(-1)).otherwise(start).alias("start"), stray.alias("stray"),
+                     F.when(done, F.concat(pieces, F.array(_piece(start, pos + n, True)))).otherwise(pieces)
+                     .alias("pieces"))
+    return F.when(depth == 0, top).otherwise(inner)
+
+
+def _finish(state: Column) -> Column:
+    """Closes a cut-off object or trailing stray text at the end of the text."""
+    pos, pieces = state["pos"], state["pieces"]
+    return (F.when(state["depth"] > 0, F.concat(pieces, F.array(_piece(state["start"], pos, False))))
+            .when(state["stray"] >= 0, F.concat(pieces, F.array(_piece(state["stray"], pos, False))))
+            .otherwise(pieces))
+
+
+def scan_pieces(text: str | Column) -> Column:
+    """Exact split of text into top-level JSON objects by brace matching (braces
+    inside strings do not count): an array of (record, complete) with complete
+    objects, a cut-off last object, and any other non-space text as one
+    incomplete piece running to the next object or the end. Null text gives
+    null; empty or blank text an empty array."""
+    t = as_column(text)
+    init = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("pos"), F.lit(-1).alias("start"),
+                    F.lit(-1).alias("stray"),
+                    F.array().cast("array<struct<s:int,e:int,complete:boolean>>").alias("pieces"))
+    spans = F.aggregate(F.regexp_extract_all(t, F.lit(TOKEN), 0), init, _step, _finish)
+    return F.transform(spans, lambda p: F.struct(
+        F.substring(t, p["s"] + 1, p["e"] - p["s"]).alias("record"), p["complete"].alias("complete")))
+
+
+def has_nested_member(data: str | Column) -> Column:
+    """True when a JSON object's top-level members include an object or array."""
+    members = F.try_variant_get(F.try_parse_json(as_column(data)), "$", "map<string,variant>")
+    kind = lambda v: F.schema_of_variant(v)
+    return F.exists(F.map_values(members), lambda v: kind(v).startswith("OBJECT") | kind(v).startswith("ARRAY"))
+
+
+def exact_shape(data: str | Column) -> Column:
+    """'flat', 'nested' or 'unparseable' by a full scan: the text must be one
+    complete object with only white space around it, valid as JSON."""
+    d = as_column(data)
+    pieces = scan_pieces(d)
+    one = (F.size(pieces) == 1) & pieces[0]["complete"] & F.try_parse_json(d).isNotNull()
+    return F.when(~F.coalesce(one, F.lit(False)), F.lit("unparseable")) \
+        .when(has_nested_member(d), F.lit("nested")).otherwise(F.lit("flat"))
 
 
 def payload_shape(data: str | Column) -> Column:

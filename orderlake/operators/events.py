@@ -2,63 +2,39 @@
 
 Payloads are classified by JVM regular expressions and Spark's JSON parser.
 The few payloads that those cannot settle exactly (text after a valid object,
-nesting deeper than the bounded pattern, cut-off bodies) are passed to a small
-Arrow-batched Python helper; every other row sends it only a null.
+nesting deeper than the bounded pattern, cut-off bodies) are scanned token by
+token with a higher-order function; nothing leaves the JVM.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
-import orderlake.functions.json as _json_helpers
 from orderlake.functions.json import (
     ORDER_FIELDS,
+    exact_shape,
     fully_split,
-    is_one_object,
     order_fields,
     order_id_is_text,
     payload_shape,
     regex_objects,
-    split_objects,
+    scan_pieces,
 )
 from orderlake.functions.numbers import parse_amount
 from orderlake.functions.text import as_column
 
-# The Python helpers travel with the tasks, so executors need not have this
-# package installed.
-cloudpickle.register_pickle_by_value(_json_helpers)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Reasons a record is set aside, in the order they are tested.
 UNPARSEABLE = "unparseable"
 NESTED = "nested"
 NO_ORDER_ID = "no_order_id"
 
-PIECE = StructType([StructField("record", StringType()), StructField("complete", BooleanType())])
-
-
-@F.pandas_udf(StringType())
-def _exact_shape(data: pd.Series) -> pd.Series:
-    return data.map(lambda t: None if t is None else is_one_object(t))
-
-
-@F.pandas_udf(ArrayType(PIECE))
-def _exact_split(body: pd.Series) -> pd.Series:
-    return body.map(lambda t: None if t is None else [
-        {"record": r, "complete": c} for r, c in split_objects(t)])
-
 
 def shape(data: str | Column) -> Column:
     """'flat', 'nested' or 'unparseable' for each payload, exactly."""
     d = as_column(data)
     fast = payload_shape(d)
-    return F.when(fast == "undecided", _exact_shape(F.when(fast == "undecided", d))).otherwise(fast)
+    return F.when(fast == "undecided", exact_shape(d)).otherwise(fast)
 
 
 def error_reason(data: str | Column, shape_col: Column | None = None) -> Column:
@@ -125,11 +101,12 @@ def split_bodies(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("ob
     """One row per top-level JSON object of each delivered body, with its
     1-based ordinal, exact text and complete=true; leftover text (a cut-off
     object or stray text) gives a row with complete=false. Empty bodies give no
-    rows. Bodies the regular expression splits exactly never leave the JVM."""
+    rows. Bodies the bounded regular expression splits exactly skip the token
+scan."""
     objects = regex_objects(body)
     exact = fully_split(body, objects)
     fast = F.transform(objects, lambda o: F.struct(o.alias("record"), F.lit(True).alias("complete")))
-    pieces = F.when(exact, fast).otherwise(_exact_split(F.when(~exact, F.col(body))))
+    pieces = F.when(exact, fast).otherwise(scan_pieces(body))
     return (df.select(*keep, F.posexplode(pieces).alias("pos", "piece"))
             .select(*keep, (F.col("pos") + 1).cast("int").alias("ordinal"),
                     F.col("piece.record").alias("record"), F.col("piece.complete").alias("complete")))
