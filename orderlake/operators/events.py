@@ -71,12 +71,14 @@ def decode_events(df: DataFrame, data: str = "data", keep: tuple[str, ...] = ())
     is one complete JSON object; for others every field is null. Text fields are
     the top-level members as sent; amount is a double from a number or numeric
     text, else null."""
-    s = shape(data)
-    decoded = s.isin("flat", "nested")
-    v = F.try_parse_json(F.col(data))
-    fields = {f: F.when(decoded, F.try_variant_get(v, f"$.{f}", "string")) for f in ORDER_FIELDS}
+    # Shape and parse once, in their own projection; every field then reads the
+    # parsed value (null when the payload is not one object).
+    decoded = shape(data).isin("flat", "nested")
+    shaped = (df.select(*keep, decoded.alias("decoded"), F.col(data).alias("_data"))
+              .select(*keep, "decoded", F.when(F.col("decoded"), F.try_parse_json("_data")).alias("_v")))
+    fields = {f: F.try_variant_get("_v", f"$.{f}", "string") for f in ORDER_FIELDS}
     fields["amount"] = parse_amount(fields["amount"])
-    return df.select(*keep, decoded.alias("decoded"), *[v.alias(k) for k, v in fields.items()])
+    return shaped.select(*keep, "decoded", *[c.alias(k) for k, c in fields.items()])
 
 
 def good_orders(df: DataFrame, data: str = "data", keep: tuple[str, ...] = ()) -> DataFrame:
