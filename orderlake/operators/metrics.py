@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orderlake.functions.numbers import money_aggregates, with_avg_ticket
+from orderlake.functions.numbers import MONEY, money_aggregates, with_avg_ticket
 from orderlake.functions.times import minute_start, ntz_to_epoch_micros
 
 
@@ -36,6 +36,29 @@ def store_performance(df: DataFrame, key: str = "store_id") -> DataFrame:
     return performance(df, key)
 
 
+def store_totals(df: DataFrame, key: str = "store_id", amount: str = "amount") -> DataFrame:
+    """Per key: orders, the exact DECIMAL revenue sum and the amount count, the
+    parts from which both the per-store metric and the overall total follow."""
+    return df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum(F.col(amount).try_cast(MONEY)).alias("_revenue"),
+        F.count(F.col(amount)).alias("_amounts"),
+    )
+
+
+def performance_from_totals(totals: DataFrame, key: str = "store_id") -> DataFrame:
+    """store_performance computed from store_totals output."""
+    return with_avg_ticket(totals.withColumn("revenue", F.col("_revenue").cast("double"))).select(
+        key, "total_orders", "revenue", "avg_ticket")
+
+
+def total_from_totals(totals: DataFrame) -> DataFrame:
+    """total_revenue computed from store_totals output; exact, since the
+    per-key sums are decimals."""
+    return totals.agg(F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
+                      F.sum("_revenue").cast("double").alias("revenue"))
+
+
 def total_revenue(df: DataFrame, amount: str = "amount") -> DataFrame:
     """One row: every order and the revenue over everything given."""
     return df.agg(*money_aggregates(amount, with_avg=False))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +18,10 @@ from orderlake.operators import metrics
 GOLD_TABLES = ("store_performance", "total_revenue", "orders_per_minute")
 
 
-def _builders(clean: DataFrame) -> dict[str, DataFrame]:
+def _builders(clean: DataFrame, per_store: DataFrame) -> dict[str, DataFrame]:
     return {
-        "store_performance": metrics.store_performance(clean, "store_id"),
-        "total_revenue": metrics.total_revenue(clean),
+        "store_performance": metrics.performance_from_totals(per_store, "store_id"),
+        "total_revenue": metrics.total_from_totals(per_store),
         "orders_per_minute": metrics.orders_per_minute(clean),
     }
 
@@ -31,12 +32,16 @@ def build_gold(spark: SparkSession, source_table: str, gold_root: str, database:
     name and row count read back."""
     clean = spark.table(source_table)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    # One row per store, kept for the two tables built from it: one scan of the
+    # clean table serves both.
+    per_store = metrics.store_totals(clean).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
-    for name, df in _builders(clean).items():
+    for name, df in _builders(clean, per_store).items():
         path = f"{gold_root.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{path}'")
         spark.catalog.refreshTable(f"{database}.{name}")
         counts.append(spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("gold_table"), "row_count"))
+    per_store.unpersist()
     return reduce(DataFrame.unionByName, counts)
