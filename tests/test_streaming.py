@@ -145,3 +145,32 @@ def test_ingest_on_arrival_once(spark, scratch):
     run(arrival.ingest_on_arrival(spark, landing_dir, *paths, available_now=True))
     got = spark.read.parquet(f"{base}/sink").groupBy("file_name").count().collect()
     assert {r["file_name"]: r["count"] for r in got} == {"orders_2024-01-02_001.csv": 1, "orders_2024-01-03_001.csv": 2}
+
+
+def test_compacted_change_log_gives_the_same_values(spark, scratch):
+    folder, base = f"{scratch}/records", f"{scratch}/live"
+    changes, snaps = f"{base}/changes", f"{base}/snapshots"
+    arrival = dt.datetime(2024, 1, 2, 3, 5)
+
+    def drain_and_compare():
+        run(live.live_revenue(record_stream(spark, folder), changes, f"{base}/checkpoint",
+                              key="store_id", available_now=True))
+        plain = rows(live.current_values(spark, changes, "store_id"))
+        assert rows(live.current_values(spark, changes, "store_id", snaps)) == plain
+        return plain
+
+    write_records(spark, folder, 0, [order(i, store=f"ST{i % 3}") for i in range(10)], arrival)
+    write_records(spark, folder, 100, [order(100, store=None)], arrival)
+    drain_and_compare()
+    first = live.compact_changes(spark, changes, snaps, "store_id")
+    assert live.compact_changes(spark, changes, snaps, "store_id") == first
+    write_records(spark, folder, 200, [order(200, store="ST1"), order(201, store="ST9")], arrival)
+    after = drain_and_compare()
+    assert live.compact_changes(spark, changes, snaps, "store_id") > first
+    assert rows(live.current_values(spark, changes, "store_id", snaps)) == after
+    pruned = live.current_values(spark, changes, "store_id", snaps)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in pruned and "batch_id" in pruned
+
+
+def rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: [(v is None, str(v)) for v in r])
