@@ -221,3 +221,24 @@ def test_feed_union_and_cleaning_keep_every_row(spark, sf):
     want_amounts = collections.Counter(number(r["amount"]) for r in batch)
     got_amounts = collections.Counter(r["amount"] for r in cleaned)
     assert got_amounts == want_amounts
+
+
+ENCODED_FIELDS = ["order_id", "customer_id", "name", "item", "category", "amount", "city", "payment_method",
+                  "timestamp", "store_id", "restaurant"]
+
+
+@pytest.mark.parametrize("sf", SIZES)
+def test_order_event_encode_round_trips(spark, sf):
+    want = collections.Counter()
+    for r in table(sf, "lake_orders"):
+        ts = r["timestamp"]
+        want[(r["category"], tuple(ts.strftime("%Y-%m-%dT%H:%M:%S.%f") if f == "timestamp" and ts is not None
+                                   else r[f] for f in ENCODED_FIELDS))] += 1
+    got = collections.Counter()
+    for r in reports.order_event_encode(spark, data_dir(sf)).collect():
+        value = json.loads(r["value"])
+        assert sorted(value) == sorted(ENCODED_FIELDS)
+        assert value["amount"] is None or isinstance(value["amount"], (int, float))
+        got[(r["key"], tuple(float(value[f]) if f == "amount" and value[f] is not None else value[f]
+                             for f in ENCODED_FIELDS))] += 1
+    assert got == want
