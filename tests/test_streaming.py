@@ -174,3 +174,26 @@ def test_compacted_change_log_gives_the_same_values(spark, scratch):
 
 def rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: [(v is None, str(v)) for v in r])
+
+
+def test_live_revenue_with_cluster_state_store(spark, scratch):
+    from orderlake.session import cluster_settings
+    keys = [k for k in cluster_settings(8) if k.startswith("spark.sql.streaming.stateStore")]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, cluster_settings(8)[k])
+    try:
+        folder, base = f"{scratch}/records", f"{scratch}/live"
+        write_records(spark, folder, 0, [order(i, amount=1.5, store=f"ST{i % 2}") for i in range(6)],
+                      dt.datetime(2024, 1, 2))
+        run(live.live_revenue(record_stream(spark, folder), f"{base}/changes", f"{base}/checkpoint",
+                              key="store_id", available_now=True))
+        got = {r["store_id"]: (r["total_orders"], r["revenue"])
+               for r in live.revenue_view(live.current_values(spark, f"{base}/changes", "store_id"), "store_id").collect()}
+        assert got == {"ST0": (3, 4.5), "ST1": (3, 4.5)}
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
