@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from orderlake.plans import reference_sql, reports
+from orderlake.plans import report_sql, reports
 
 from .conftest import data_dir
 
@@ -37,10 +37,10 @@ def tables(request):
     return root, con
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
+@pytest.mark.parametrize("name", report_sql.names())
 def test_report_matches_sql(spark, tables, name):
     root, con = tables
-    expected = _rows(con.execute(reference_sql.statement(name)).fetchall())
+    expected = _rows(con.execute(report_sql.statement(name)).fetchall())
     got = _rows(getattr(reports, name)(spark, root).collect())
     assert got == expected
 
