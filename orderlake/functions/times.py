@@ -41,7 +41,8 @@ def _offset_minutes(t: Column) -> Column:
 
 
 def parse_event_time(c: str | Column) -> Column:
-    """ISO 8601 text to the UTC instant as timestamp_ntz; null for anything else."""
+    """ISO 8601 text to the UTC instant as timestamp_ntz; null for anything else.
+    The text is read many times, so pass a column, not a costly expression."""
     t = as_column(c)
     wall = _wall_clock(t, 6)
     utc = F.timestamp_add("MINUTE", -_offset_minutes(t), wall)
