@@ -58,36 +58,52 @@ def fully_split(body: str | Column, objects: Column) -> Column:
     return non_space_length(as_column(body)) == covered
 
 
-# Tokens of JSON text, together covering every character: a run without braces
-# or quotes, a string (or a string cut off by the end of the text), or one brace.
-TOKEN = r'[^{}"]++|"(?:[^"\\]++|\\[\s\S])*+"|"[\s\S]*+|[{}]'
+# Tokens of JSON text, together covering every character: an escape pair, a
+# lone backslash at the end, a run of ordinary characters, or one quote or brace.
+TOKEN = r'\\[\s\S]|\\|[^{}"\\]++|["{}]'
+
+_PIECES = "array<struct<s:int,e:int,complete:boolean>>"
+
 
 def _piece(s: Column, e: Column, complete: bool) -> Column:
     return F.struct(s.alias("s"), e.alias("e"), F.lit(complete).alias("complete"))
 
 
+def _state(depth, pos, start, stray, in_str, pieces) -> Column:
+    return F.struct(depth.alias("depth"), pos.alias("pos"), start.alias("start"), stray.alias("stray"),
+                    in_str.alias("in_str"), pieces.alias("pieces"))
+
+
 def _step(state: Column, tok: Column) -> Column:
-    """One token of the scan: brace depth outside strings, the start of the
-    open object or stray text, and the pieces closed so far (character offsets,
-    end exclusive)."""
-    depth, pos, start, stray, pieces = (state[f] for f in ("depth", "pos", "start", "stray", "pieces"))
+    """One token of the scan. Outside objects every character is plain text and
+    a '{' opens an object; inside an object, quotes open and close strings
+    (escape pairs never close one) and braces outside strings change the
+    depth. Pieces are character offsets, end exclusive."""
+    depth, pos, start, stray, in_str, pieces = (
+        state[f] for f in ("depth", "pos", "start", "stray", "in_str", "pieces"))
     n = F.length(tok)
+    after = pos + n
+    escaped = (n == 2) & tok.startswith("\\")
+    ch = F.when(escaped, F.substring(tok, 2, 1)).otherwise(tok)
+    no = F.lit(False)
+
+    # Outside objects: '{' (alone, or after a backslash) opens an object; all else is stray text.
+    brace_at = F.when(escaped, pos + 1).otherwise(pos)
+    stray_start = F.when(stray >= 0, stray).otherwise(pos)
+    stray_end_closed = F.when(escaped, F.concat(pieces, F.array(_piece(stray_start, brace_at, False))))
+    closed = F.coalesce(stray_end_closed,
+                        F.when(stray >= 0, F.concat(pieces, F.array(_piece(stray, pos, False)))).otherwise(pieces))
     lead = n - F.length(F.ltrim(tok, F.lit(JSON_SPACE)))
-    has_text = lead < n
-    opens, closes = tok == "{", tok == "}"
-    close_stray = F.when(stray >= 0, F.concat(pieces, F.array(_piece(stray, pos, False)))).otherwise(pieces)
-    top = F.when(opens, F.struct(F.lit(1).alias("depth"), (pos + n).alias("pos"), pos.alias("start"),
-                                 F.lit(-1).alias("stray"), close_stray.alias("pieces"))) \
-        .otherwise(F.struct(depth.alias("depth"), (pos + n).alias("pos"), start.alias("start"),
-                            F.when((stray < 0) & has_text, pos + lead).otherwise(stray).alias("stray"),
-                            pieces.alias("pieces")))
-    inner_depth = depth + F.when(opens, 1).when(closes, -1).otherwise(0)
-    done = closes & (depth == 1)
-    inner = F.struct(inner_depth.alias("depth"), (pos + n).alias("pos"),
-                     F.when(done, F.lit(-1)).otherwise(start).alias("start"), stray.alias("stray"),
-                     F.when(done, F.concat(pieces, F.array(_piece(start, pos + n, True)))).otherwise(pieces)
-                     .alias("pieces"))
-    return F.when(depth == 0, top).otherwise(inner)
+    top = F.when(ch == "{", _state(F.lit(1), after, brace_at, F.lit(-1), no, closed)).otherwise(
+        _state(depth, after, start, F.when((stray < 0) & (lead < n), pos + lead).otherwise(stray), no, pieces))
+
+    # Inside an object.
+    in_string = _state(depth, after, start, stray, ~(tok == '"'), pieces)
+    delta = F.when(ch == "{", 1).when(ch == "}", -1).otherwise(0)
+    done = (ch == "}") & (depth == 1)
+    code = _state(depth + delta, after, F.when(done, F.lit(-1)).otherwise(start), stray, ch == '"',
+                  F.when(done, F.concat(pieces, F.array(_piece(start, after, True)))).otherwise(pieces))
+    return F.when(depth == 0, top).when(in_str, in_string).otherwise(code)
 
 
 def _finish(state: Column) -> Column:
@@ -105,9 +121,7 @@ def scan_pieces(text: str | Column) -> Column:
     incomplete piece running to the next object or the end. Null text gives
     null; empty or blank text an empty array."""
     t = as_column(text)
-    init = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("pos"), F.lit(-1).alias("start"),
-                    F.lit(-1).alias("stray"),
-                    F.array().cast("array<struct<s:int,e:int,complete:boolean>>").alias("pieces"))
+    init = _state(F.lit(0), F.lit(0), F.lit(-1), F.lit(-1), F.lit(False), F.array().cast(_PIECES))
     spans = F.aggregate(F.regexp_extract_all(t, F.lit(TOKEN), 0), init, _step, _finish)
     return F.transform(spans, lambda p: F.struct(
         F.substring(t, p["s"] + 1, p["e"] - p["s"]).alias("record"), p["complete"].alias("complete")))
