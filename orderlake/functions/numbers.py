@@ -7,6 +7,8 @@ order in which rows arrive at the aggregate.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ def parse_amount(c: str | Column) -> Column:
     finite decimal number gives null."""
     t = strip_space(as_column(c))
     x = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
-    return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), x)
+    # Spark orders NaN above every number, so one test drops NaN and both infinities.
+    return F.when(F.abs(x) <= F.lit(sys.float_info.max), x)
 
 
 def revenue(amount: str | Column = "amount") -> Column:
