@@ -142,3 +142,23 @@ def listed_performance(orders: DataFrame, stores: DataFrame) -> DataFrame:
         F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
         "revenue", "avg_ticket",
     )
+
+
+RERUN_SUFFIX = "-rerun"
+
+
+def deduplicate_loads(df: DataFrame) -> DataFrame:
+    """Clean rows with each order counted once per load: a -rerun copy of a
+    load is dropped when the load it repeats is present, and exact repeats
+    inside a load (stream retries) are dropped. Only the rerun rows meet the
+    list of loads (one row per load, small) in an anti-join; the others pass
+    straight through. Repeats are removed with a partial aggregate per task
+    before the shuffle, so a row repeated many times costs little."""
+    is_rerun = F.col("load_id").endswith(RERUN_SUFFIX)
+    originals = (df.select("input_source", "load_id").where(~is_rerun).distinct()
+                 .withColumnRenamed("load_id", "_repeats"))
+    reruns = (df.where(is_rerun)
+              .withColumn("_repeats", F.regexp_replace("load_id", RERUN_SUFFIX + "$", ""))
+              .join(originals, ["input_source", "_repeats"], "left_anti")
+              .drop("_repeats"))
+    return df.where(~is_rerun | F.col("load_id").isNull()).unionByName(reruns).dropDuplicates()

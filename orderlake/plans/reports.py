@@ -278,3 +278,9 @@ def listed_store_performance(spark: SparkSession, root: str) -> DataFrame:
     """Store performance beside the store list, unlisted and missing store ids
     included."""
     return metrics.listed_performance(_lake(spark, root), read_table(spark, root, "stores"))
+
+
+def clean_table_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The clean table with -rerun copies of present loads and exact repeats
+    inside a load removed, so that metrics can count each order once."""
+    return metrics.deduplicate_loads(_lake(spark, root))
