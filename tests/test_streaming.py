@@ -197,3 +197,23 @@ def test_live_revenue_with_cluster_state_store(spark, scratch):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_batch_and_stream_loads_share_one_table(spark, scratch):
+    import uuid
+
+    from orderlake.plans.batch_load import load_exports
+
+    from .test_lake import write_export
+    exports, raw, clean = f"{scratch}/exports", f"{scratch}/raw", f"{scratch}/clean"
+    write_export(exports, "orders_2024-01-05_001.csv", [("1", "12.50", "Chicago")])
+    load_exports(spark, exports, clean)
+    land(raw, 5, "f1", order(7))
+    run(drain.drain_backlog(spark, raw, clean, f"{scratch}/errors", f"{scratch}/checkpoint"))
+    both = {r["input_source"]: (r["order_id"], r["promo_code"], r["notes"] is None)
+            for r in lake.read_clean(spark, clean).collect()}
+    assert both == {"batch_manual": ("1", None, False), "stream_kinesis": ("u-7", None, True)}
+    table = f"db_{uuid.uuid4().hex[:8]}.clean_orders"
+    registered = lake.register_table(spark, table, clean)
+    assert {"promo_code", "notes", "processed_at"} <= set(registered.columns)
+    assert registered.count() == 2
