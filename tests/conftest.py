@@ -19,8 +19,11 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # A shared checkpoint folder is the cluster's to name; tests make their own only when it is unset.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(f"{folder}/rdd")
     yield session
 
 

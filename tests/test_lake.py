@@ -109,3 +109,10 @@ def test_load_batch_is_all_or_nothing(spark, scratch):
     report = load_batch(spark, f"{exports}/orders_2024-01-08_001.csv", clean, "batch-20240108-001", at=AT)
     assert all(r["success"] for r in report.collect())
     assert counts(lake.read_clean(spark, clean)) == {"batch-20240108-001": 1}
+
+
+def test_work_dirs_live_under_the_shared_folder(spark):
+    from orderlake.session import new_work_dir, shared_root
+    root = shared_root(spark)
+    first, second = new_work_dir(spark, "drain"), new_work_dir(spark, "drain")
+    assert first.startswith(root + "/drain-") and first != second
