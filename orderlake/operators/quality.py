@@ -101,6 +101,14 @@ def expect_in_column(column: str, valid_values: DataFrame, tokens_as_null: bool
     return Rule(IN_SET, column, None, tokens_as_null, valid_values.select(valid_values.columns[0]))
 
 
+def expect_known_restaurant(column: str = "restaurant", names: DataFrame | Sequence[str] = ()) -> Rule:
+    """A restaurant name is one of the valid ones: a column of a reference table
+    (such as the store list) or a fixed list."""
+    if isinstance(names, DataFrame):
+        return expect_in_column(column, names)
+    return expect_in_set(column, names, tokens_as_null=False)
+
+
 def expect_iso8601(column: str = "timestamp") -> Rule:
     """Whole text is an ISO 8601 date-time with 'T' naming a real date."""
     return Rule(ISO_8601, column, lambda v: ~is_iso_8601(v), tokens_as_null=False)

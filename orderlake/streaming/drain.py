@@ -129,3 +129,14 @@ def drain_backlog(spark: SparkSession, raw_root: str, clean_path: str, error_pat
 
 def clean_columns() -> list[Column]:
     return [F.col(c) for c in CLEAN_TYPES]
+
+
+def load_stream_gated(spark: SparkSession, raw_root: str, clean_path: str, error_path: str, checkpoint: str,
+                      rules: list[quality.Rule] | None = None, report_path: str | None = None,
+                      **kw) -> StreamingQuery:
+    """The drain with the batch gate on every micro-batch (by default the
+    three batch rules): a failing batch writes nothing, records its report
+    and stops the stream."""
+    return drain_backlog(spark, raw_root, clean_path, error_path, checkpoint,
+                         rules=quality.default_suite() if rules is None else rules,
+                         report_path=report_path, **kw)

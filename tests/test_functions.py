@@ -113,3 +113,13 @@ def test_minute_and_date_ignore_session_zone(spark, zone):
 def test_nan_free(spark):
     got = evaluate(spark, ["-0", "0"], parse_amount("v"))
     assert all(not math.isnan(v) for v in got.values())
+
+
+def test_dataframe_cleaning_steps(spark):
+    from orderlake.operators.cleaning import cast_amount, normalize_city, stamp_processed_at, tag_source
+    df = spark.createDataFrame([("new york", " 12.5 "), (None, "abc")], "city string, amount string")
+    out = tag_source(stamp_processed_at(cast_amount(normalize_city(df)), dt.datetime(2024, 1, 1)), "batch_manual")
+    rows = sorted(out.collect(), key=lambda r: str(r["city"]))
+    assert [(r["city"], r["amount"], r["input_source"]) for r in rows] == [
+        ("New York", 12.5, "batch_manual"), (None, None, "batch_manual")]
+    assert {r["processed_at"] for r in rows} == {dt.datetime(2024, 1, 1)}

@@ -115,3 +115,11 @@ def test_gate(rows):
 def test_missing_column_is_an_error(rows):
     with pytest.raises(ValueError):
         quality.validate(rows.drop("city"))
+
+
+def test_known_restaurant_from_list_or_table(spark, rows):
+    from_list = quality.validate(rows, [quality.expect_known_restaurant("restaurant", ["Brand A", "Brand B"])])
+    table = spark.createDataFrame([("Brand A",), ("Brand B",)], "restaurant string")
+    from_table = quality.validate(rows, [quality.expect_known_restaurant("restaurant", table)])
+    assert [r["unexpected_count"] for r in from_list.collect()] == [1]
+    assert [r["unexpected_count"] for r in from_table.collect()] == [1]

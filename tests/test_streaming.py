@@ -217,3 +217,14 @@ def test_batch_and_stream_loads_share_one_table(spark, scratch):
     registered = lake.register_table(spark, table, clean)
     assert {"promo_code", "notes", "processed_at"} <= set(registered.columns)
     assert registered.count() == 2
+
+
+def test_load_stream_gated_uses_the_batch_rules(spark, scratch):
+    raw, base = f"{scratch}/raw", f"{scratch}/drain"
+    land(raw, 2, "f1", order(1, city="Maimi"))
+    with pytest.raises(StreamingQueryException):
+        run(drain.load_stream_gated(spark, raw, f"{base}/clean", f"{base}/errors", f"{base}/checkpoint",
+                                    report_path=f"{base}/reports"))
+    failed = spark.read.parquet(f"{base}/reports").where(~F.col("success")).collect()
+    assert [(r["rule"], r["column_name"]) for r in failed] == [(quality.IN_SET, "city")]
+    assert not os.path.exists(f"{base}/clean")
