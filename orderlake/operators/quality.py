@@ -135,7 +135,7 @@ def _flag(i: int) -> str:
 
 
 def _attach_memberships(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Left-joins each reference list as a flag column. The reference side is
+    """Left-joins each lookup list as a flag column. The list side is
     deduplicated first, so each data row matches at most once; adaptive
     execution broadcasts it when it is small."""
     for i, r in enumerate(rules):
