@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,30 +22,71 @@ STEP = 8
 END_ID = 2
 #: Column generation stops within this share of the optimum.
 GAP = 0.001
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 300_000
+#: Distinct words whose ids a worker remembers.
+REMEMBERED = 700_000
+#: A control character that no vocabulary joins with its neighbours.
+MARK = "\x1f"
+#: Texts split, and new words encoded, at a time.
+TEXTS, TOGETHER = 500, 20_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
-    """Every document's ids, cut into full sequences and one rest: doc_id, start, length, ids_crc32, doc_tokens.
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of the words it has met.
 
-    White space always ends a token, so texts are encoded word by word and each
-    task remembers the words it has met.
+    White space always ends a token in the vocabularies this serves, so a text's
+    ids are those of its words in order. New words are encoded together, kept
+    apart by MARK, which is a token of its own.
     """
 
+    def __init__(self, path: str):
+        self.model, self.known = Tokenizer.from_file(path), {"": b""}
+        (self.mark,) = self.model.encode(MARK, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        plain = [w for w in words if MARK not in w]
+        for start in range(0, len(plain), TOGETHER):
+            part = plain[start:start + TOGETHER]
+            ids = np.array(self.model.encode_batch_fast([f" {MARK} ".join([*part, ""])], add_special_tokens=False)[0].ids, "<u4")
+            raw, at = ids.tobytes(), 0
+            for word, end in zip(part, (4 * np.flatnonzero(ids == self.mark)).tolist(), strict=True):
+                self.known[word] = raw[at:end]
+                at = end + 4
+        for word in set(words).difference(plain):
+            self.known[word] = np.array(self.model.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Each text's ids as little-endian 32-bit numbers; null counts as empty."""
+        for start in range(0, len(texts), TEXTS):
+            split = [split_words(text or "") for text in texts[start:start + TEXTS]]
+            if len(self.known) > REMEMBERED:
+                self.known = {"": b""}
+            self.learn(list(set().union(*split).difference(self.known)))
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
+
+
+def split_words(text: str) -> list[str]:
+    for blank in "\t\n\v\f\r":
+        text = text.replace(blank, " ")
+    return text.split(" ")
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> WordEncoder:
+    """One encoder for each tokenizer file and worker process."""
+    return WordEncoder(path)
+
+
+def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
+    """Every document's ids, cut into full sequences and one rest: doc_id, start, length, ids_crc32, doc_tokens."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known = Tokenizer.from_file(tokenizer), {"": b""}
+        words, end = encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                words = (text or "").translate(BLANKS).split(" ")
-                if len(known) > REMEMBERED:
-                    known = {"": b""}
-                new = list(set(words).difference(known))
-                for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
-                ids = b"".join([*map(known.__getitem__, words), np.array([END_ID], "<u4").tobytes()])
+            for doc, found in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"].to_pylist()), strict=True):
+                ids = found + end
                 rows += [(doc, at // 4, len(part) // 4, zlib.crc32(part), len(ids) // 4)
                          for at in range(0, len(ids), 4 * length) for part in [ids[at:at + 4 * length]]]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)] if rows else [pa.array([], pa.int64())] * 5,
@@ -53,9 +95,6 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataF
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
-BLANKS = {c: " " for c in (9, 10, 11, 12, 13)}
-
-
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH) -> DataFrame:
     """Packs all documents into sequences of at most ``length`` tokens.
 
