@@ -17,8 +17,10 @@ from orderlake.llm.tables import written
 BANDS, ROWS = 32, 5
 #: Low bits kept of each minimum.
 BITS = 2
-#: Pairs estimated this far below the threshold are not confirmed on full sets; over six standard errors.
-SLACK = 0.25
+#: Pairs estimated this far below the threshold are not confirmed on full sets; over five standard errors.
+SLACK = 0.2
+#: Documents of a bucket that all others are compared with first.
+CENTRES = 3
 #: Shingles hashed at a time.
 PIECE = 4096
 #: Distinct words whose hashes a task remembers.
@@ -114,9 +116,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shingle.
 
     One document stands for all with the same set. The others of a band's bucket
-    are compared with its smallest id only. Where that leaves a bucket with
-    several groups, the documents outside its main group are compared with all
-    others of the bucket, so no link between groups is lost and pairs inside a
+    are compared with CENTRES of them first. Where that leaves a bucket with
+    several groups, the documents outside its main group are compared with those
+    of all other groups, so no link between groups is lost and pairs inside a
     large group are never listed. Estimates from packed low bits sort out
     chance candidates; each link is confirmed on the full sets.
 
@@ -128,24 +130,36 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = written(sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first")), "sets")
     firsts = sketched.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     entries = firsts.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
-    shared = entries.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    shared = entries.groupBy("band").agg(
+        F.array_distinct(F.array(F.min("id"), *[F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(1, CENTRES)])).alias("centres"),
+        F.count("*").alias("n")).where("n > 1")
     entries = written(entries.join(shared, "band"), "entries")
     sketches = firsts.select(F.col("doc_id").alias("id"), "sketch")
 
-    stars = entries.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
+    stars = (entries.select("id", F.explode("centres").alias("centre")).where("id != centre")
+             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
     sketch_of = {side: sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"{side}_sketch")) for side in "ab"}
     likely = similarity(F.col("a_sketch"), F.col("b_sketch")) >= percent / 100 - SLACK
-    links = _confirmed(docs, stars.join(sketch_of["a"], "a").join(sketch_of["b"], "b").where(likely).select("a", "b"), words, percent)
+    pairs = written(stars.join(sketch_of["a"], "a").join(sketch_of["b"], "b").where(likely).select("a", "b"), "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    runs = written(_runs(docs, ids, words), "shingles")
+    links = written(_with_runs(pairs, runs, "a").transform(lambda p: _with_runs(p, runs, "b"))
+                    .where(_similar(percent)).select("a", "b"), "links")
     groups = connected_components(links)
 
-    open_ = entries.where("n > 2").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id"))
-    main = open_.groupBy("band", "part").count().groupBy("band").agg(F.max(F.struct("count", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    open_ = written(open_.join(main, "band").where("id != centre").join(sketches, "id")
-                    .select("band", "id", "part", "sketch", (F.col("part") != F.col("main.part")).alias("outside")), "open")
-    one = open_.where("outside").select("band", F.col("id").alias("a"), F.col("part").alias("a_part"), F.col("sketch").alias("a_sketch"))
-    two = open_.select("band", F.col("id").alias("b"), F.col("part").alias("b_part"), F.col("sketch").alias("b_sketch"), "outside")
-    more = one.join(two, (one["band"] == two["band"]) & (F.col("a_part") != F.col("b_part")) & (~F.col("outside") | (F.col("a") < F.col("b"))) & likely)
-    more = _confirmed(docs, more.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), words, percent)
+    # What is left: documents outside a bucket's main group that may still be linked with another of its groups.
+    left = (entries.where("n > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
+            .withColumn("part", F.coalesce("component", "id")))
+    main = (left.groupBy("band", "part").count().groupBy("band")
+            .agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+    left = written(left.join(main, "band").where(~F.array_contains("centres", F.col("id"))).join(sketches, "id")
+                   .select("band", "id", "part", "sketch", (F.col("part") != F.col("main")).alias("outside")), "left")
+    one, two = ([F.col(c).alias(f"{side}_{c}" if c != "id" else side) for c in left.columns] for side in "ab")
+    apart = (F.col("a_band") == F.col("b_band")) & (F.col("a_part") != F.col("b_part")) & likely
+    some = written(left.select(*one).where("a_outside").join(left.select(*two), apart, "left_semi"), "some")
+    others = written(left.select(*two).join(some, apart, "left_semi"), "others")
+    runs = written(_runs(docs, some.select(F.col("a").alias("id")).union(others.select("b")), words), "shingles")
+    more = written(_with_runs(some, runs, "a").join(_with_runs(others, runs, "b"), apart & _similar(percent)).select("a", "b").distinct(), "links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     return (sketched.join(sets, "set_key", "left").join(groups.withColumnRenamed("node", "first"), "first", "left")
@@ -153,16 +167,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets are similar enough."""
-    pairs = written(pairs, "pairs")
-    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ids")
-    sets = written(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                   .mapInArrow(lambda batches: _shingled(batches, words), "id long, runs array<long>"), "shingles")
+def _runs(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """Full shingle sets of some documents: (id, runs)."""
+    wanted = written(ids.select(F.col("id").alias("doc_id")).distinct(), "ids")
+    return (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+            .mapInArrow(lambda batches: _shingled(batches, words), "id long, runs array<long>"))
+
+
+def _with_runs(rows: DataFrame, runs: DataFrame, side: str) -> DataFrame:
+    return rows.join(runs.select(F.col("id").alias(side), F.col("runs").alias(f"{side}_runs")), side)
+
+
+def _similar(percent: int) -> Column:
+    """Whether the full sets of a and b share enough of their union."""
     both = F.size(F.array_intersect("a_runs", "b_runs"))
-    return written(pairs.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("a_runs")), "a")
-                   .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("b_runs")), "b")
-                   .where(100 * both >= percent * (F.size("a_runs") + F.size("b_runs") - both)).select("a", "b"), "links")
+    return 100 * both >= percent * (F.size("a_runs") + F.size("b_runs") - both)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
