@@ -17,7 +17,7 @@ from orderlake.llm.tables import running_totals, written
 
 LENGTH = 4096
 #: Lengths are rounded up to a multiple of this in the linear program.
-STEP = 8
+STEP = 16
 #: Ends every document.
 END_ID = 2
 #: Column generation stops within this share of the optimum.
