@@ -11,6 +11,7 @@ from orderlake.llm.minhash import near_duplicates
 from orderlake.llm.mixing import mix_sources
 from orderlake.llm.neighbours import nearest_vectors
 from orderlake.llm.packing import pack_documents
+from orderlake.llm.passages import drop_repeats
 from orderlake.llm.sharding import shard_documents
 from orderlake.llm.url_rules import judge_urls
 from orderlake.llm.wordpiece import count_pieces
@@ -76,4 +77,4 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def unrepeated_texts(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each text without passages of 50 bytes that an earlier document holds."""
-    raise NotImplementedError
+    return drop_repeats(read_table(spark, tables, "documents"))
