@@ -23,7 +23,7 @@ END_ID = 2
 #: Column generation stops within this share of the optimum.
 GAP = 0.001
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
 #: A control character that no vocabulary joins with its neighbours.
 MARK = "\x1f"
 #: Texts split, and new words encoded, at a time.
