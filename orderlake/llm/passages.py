@@ -8,11 +8,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text whose suffixes are sorted in one group.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 4 << 20
 #: Bytes of a text looked at together, to bound memory.
 PIECE = 1 << 20
 
@@ -121,7 +122,11 @@ def _several(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _leading(batches: Iterator[pa.RecordBatch], depth: int, groups: int) -> Iterator[pa.RecordBatch]:
-    """First digits of all anchors, one row for each group; digits settled within the batch also go out as such."""
+    """First digits of all anchors, one row for each group; digits settled within the batch also go out as such.
+
+    Half of a digit's bits are enough to tell the few of a group apart: a chance
+    match only brings an anchor into the comparison in full depth.
+    """
     schema = [("part", pa.int64()), ("docs", pa.binary()), ("digits", pa.binary()), ("places", pa.binary()), ("settled", pa.bool_())]
     for batch in batches:
         found, docs = [], []
@@ -143,11 +148,13 @@ def _leading(batches: Iterator[pa.RecordBatch], depth: int, groups: int) -> Iter
         sent[starts] = True
         rows = []
         for chosen, known in ((sent, False), (settled, True)):
+            # In text order, documents and places compress well.
             at = np.flatnonzero(chosen)
+            at = at[np.argsort(order[at])]
             for part, own in _parts(keys[at], groups):
                 own = at[own]
                 marks = np.where(settled[own] & (not known), -1, places[own]).astype(np.int32)
-                rows.append((part, docs[own].tobytes(), b"" if known else keys[own].tobytes(), marks.tobytes(), known))
+                rows.append((part, docs[own].tobytes(), b"" if known else (keys[own] >> 32).astype("i4").tobytes(), marks.tobytes(), known))
         yield _batch(rows, schema)
 
 
@@ -159,7 +166,7 @@ def _shared(table: pa.Table) -> pa.Table:
     """Places whose first digit several documents hold."""
     known = table.filter(table["settled"])
     table = table.filter(pa.compute.invert(table["settled"]))
-    docs, keys, places = _read(table, "docs", "i8"), _read(table, "digits", "i8"), _read(table, "places", "i4")
+    docs, keys, places = _read(table, "docs", "i8"), _read(table, "digits", "i4"), _read(table, "places", "i4")
     order = np.lexsort((docs, keys))
     docs, keys, places = docs[order], keys[order], places[order]
     starts, several = _several(keys, docs) if len(keys) else (np.zeros(0, int), np.zeros(0, bool))
@@ -193,7 +200,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch], depth: int, groups: int) ->
             for part, own in _parts(sent[:, 2], groups):
                 parts = [contents[i] for i in own.tolist()]
                 ends = sent[own, 1] + [len(p) for p in parts]
-                rows.append((part, sent[own, 0].tobytes(), sent[own, 1].astype("i4").tobytes(), ends.astype("i4").tobytes(), b"".join(parts)))
+                rows.append((part, sent[own, 0].tobytes(), sent[own, 1].astype("i4").tobytes(), ends.astype("i4").tobytes(), zstandard.compress(b"".join(parts), 1)))
         if whole:
             # Settled here; the group only passes them on.
             settled = np.array(whole, np.int64)
@@ -206,7 +213,7 @@ def _repeated(table: pa.Table, depth: int) -> pa.Table:
     settled = table.filter(table["content"].is_null())
     table = table.filter(table["content"].is_valid())
     docs, starts, ends = _read(table, "docs", "i8"), _read(table, "starts", "i4").astype(np.int64), _read(table, "ends", "i4")
-    raw, sizes = _read(table, "content", "u1"), ends - starts
+    raw, sizes = _bytes(b"".join(map(zstandard.decompress, table["content"].to_pylist()))), ends - starts
     offsets = np.cumsum(sizes) - sizes
     windows = sizes - depth + 1
     owner = np.repeat(np.arange(len(docs)), windows)
