@@ -17,8 +17,8 @@ from orderlake.llm.tables import written
 BANDS, ROWS = 32, 5
 #: Low bits kept of each minimum.
 BITS = 2
-#: Pairs estimated this far below the threshold are not confirmed on full sets; over five standard errors.
-SLACK = 0.2
+#: Pairs estimated this far below the threshold are not confirmed on full sets; four standard errors.
+SLACK = 0.15
 #: Documents of a bucket that all others are compared with first.
 CENTRES = 3
 #: Shingles hashed at a time.
@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.array_distinct(F.array(F.min("id"), *[F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(1, CENTRES)])).alias("centres"),
         F.count("*").alias("n")).where("n > 1")
     entries = written(entries.join(shared, "band"), "entries")
-    sketches = firsts.select(F.col("doc_id").alias("id"), "sketch")
+    sketches = firsts.select(F.col("doc_id").alias("id"), "sketch", "bands")
 
     stars = (entries.select("id", F.explode("centres").alias("centre")).where("id != centre")
              .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
@@ -153,9 +153,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     main = (left.groupBy("band", "part").count().groupBy("band")
             .agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1"))
     left = written(left.join(main, "band").where(~F.array_contains("centres", F.col("id"))).join(sketches, "id")
-                   .select("band", "id", "part", "sketch", (F.col("part") != F.col("main")).alias("outside")), "left")
+                   .select("band", "id", "part", "sketch", "bands", (F.col("part") != F.col("main")).alias("outside")), "left")
     one, two = ([F.col(c).alias(f"{side}_{c}" if c != "id" else side) for c in left.columns] for side in "ab")
-    apart = (F.col("a_band") == F.col("b_band")) & (F.col("a_part") != F.col("b_part")) & likely
+    # A pair that shares several bands is looked at in the first of them.
+    apart = ((F.col("a_band") == F.col("b_band")) & (F.col("a_part") != F.col("b_part")) & likely
+             & (F.array_intersect("a_bands", "b_bands")[0] == F.col("a_band")))
     some = written(left.select(*one).where("a_outside").join(left.select(*two), apart, "left_semi"), "some")
     others = written(left.select(*two).join(some, apart, "left_semi"), "others")
     runs = written(_runs(docs, some.select(F.col("a").alias("id")).union(others.select("b")), words), "shingles")
