@@ -181,8 +181,8 @@ def _surroundings(batches: Iterator[pa.RecordBatch], depth: int, groups: int) ->
     """The bytes of all windows of each shared anchor, once per batch, from the smallest document that holds them."""
     schema = [("part", pa.int64()), ("docs", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary()), ("content", pa.binary())]
     for batch in batches:
-        first: dict[bytes, tuple[int, int, int]] = {}
-        whole = []
+        first: dict[bytes, int] = {}
+        sent, contents, whole = [], [], []
         texts = sorted(zip(*(batch[c].to_pylist() for c in ("doc_id", "raw", "places")), strict=True), key=lambda r: r[0])
         for doc, raw, places in texts:
             if not places:
@@ -191,12 +191,14 @@ def _surroundings(batches: Iterator[pa.RecordBatch], depth: int, groups: int) ->
             chosen = np.isin(place, places)
             for key, a, b in zip(digit[chosen].tolist(), start[chosen].tolist(), (end[chosen] + depth).tolist(), strict=True):
                 content = raw[a:b]
-                known = first.setdefault(content, (doc, a, key))
-                if known[0] != doc:
+                if first.setdefault(content, doc) == doc:
+                    sent.append((doc, a, key))
+                    contents.append(content)
+                else:
                     whole.append((doc, a, b))
         rows = []
-        if first:
-            contents, sent = list(first), np.array(list(first.values()), np.int64)
+        if sent:
+            sent = np.array(sent, np.int64)
             for part, own in _parts(sent[:, 2], groups):
                 parts = [contents[i] for i in own.tolist()]
                 ends = sent[own, 1] + [len(p) for p in parts]
