@@ -20,7 +20,8 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) ->
     each round a group's members move towards the shard that holds most of the
     group and still has room; the moves into a shard stop at its quota, the mean
     of all shards, so a group larger than a shard spreads over as few as it can.
-    Documents without a link then fill the shards to one level, long ones first.
+    Documents without a link, and the few that overfill a shard, then raise all
+    shards to one level, long ones first.
 
     The members of a group within one shard are one row with a count, so a round
     costs no more for a text that a third of all rows share than for any other.
@@ -41,8 +42,13 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) ->
     upto = Window.partitionBy("link").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
     spans = cells.withColumn("high", F.sum("n").over(upto)).select("link", "shard", (F.col("high") - F.col("n")).alias("low"), "high")
     ranked = running_totals(linked, ["link"], ["doc_id"], {"rank": F.lit(1)})
-    placed = ranked.join(spans, "link").where("rank >= low AND rank < high").select("doc_id", "size", "text_crc32", "shard")
-    placed = _pour(written(placed, "placed"), written(base.join(groups, "link", "left_anti"), "single"), shards)
+    columns = ["doc_id", "size", "text_crc32"]
+    placed = written(ranked.join(spans, "link").where("rank >= low AND rank < high").select(*columns, "shard"), "placed")
+    # What a full shard holds beyond its quota is dealt out again with the documents that have no link.
+    placed = written(running_totals(placed, ["shard"], ["doc_id"], {"before": F.col("size")})
+                     .withColumn("fits", F.col("before") + F.col("size") <= quota), "fitted")
+    free = base.join(groups, "link", "left_anti").select(*columns).unionByName(placed.where("NOT fits").select(*columns))
+    placed = _pour(placed.where("fits").select(*columns, "shard"), written(free, "free"), shards)
     return running_totals(placed, ["shard"], ["doc_id"], {"slot": F.lit(1)})
 
 
@@ -77,13 +83,13 @@ def _propagate(linked: DataFrame, shards: int, quota: float, rounds: int) -> Dat
     return cells
 
 
-def _pour(placed: DataFrame, single: DataFrame, shards: int) -> DataFrame:
-    """Adds the documents without links, long ones first, so that all shards rise to one level."""
-    mean = single.agg(F.avg("size")).first()[0] or 0
+def _pour(placed: DataFrame, free: DataFrame, shards: int) -> DataFrame:
+    """Adds the free documents, long ones first, so that all shards rise to one level."""
+    mean = free.agg(F.avg("size")).first()[0] or 0
     loads = _loads(placed, shards, F.col("size"))
     classes = [F.col("size") > 4 * mean, (F.col("size") <= 4 * mean) & (F.col("size") > mean / 4), F.col("size") <= mean / 4]
     for wanted in classes:
-        part = single.where(wanted)
+        part = free.where(wanted)
         gaps = _gaps(loads, part.agg(F.sum("size")).first()[0] or 0)
         ends = F.array(*[F.lit(float(sum(gaps[:s + 1]))) for s in range(shards - 1)])
         middle = F.col("before") + F.col("size") / 2
