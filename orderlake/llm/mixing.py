@@ -71,9 +71,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
               .select("doc_id", "source_no", "start", (F.col("start") + F.col("size")).alias("end"),
                       F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block"))
               .join(times, ["source_no", "block"])
-              .groupBy("doc_id")
+              .groupBy("doc_id", "source_no", "start")
               .agg(F.sum(F.col("times") * (F.least("end", (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block))).alias("taken")))
-    return (placed.join(pieces, "doc_id", "left")
+    return (placed.join(pieces, ["doc_id", "source_no", "start"], "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
