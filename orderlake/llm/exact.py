@@ -10,7 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import ascii_lower
+from orderlake.llm.tables import ascii_lower, kept
+
+#: Texts combined at a time.
+TOGETHER = 2000
 
 
 class PatriciaTrie:
@@ -81,7 +84,8 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
 
 
 def _combined(batches: Iterator[pa.RecordBatch], better) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    kept("texts", dict)
+    for batch in (part.slice(k, TOGETHER) for part in batches for k in range(0, len(part), TOGETHER)):
         trie = {}
         for owner, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
             known = trie.get(text)

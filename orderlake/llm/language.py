@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.tables import kept
+
 #: Hash buckets of the n-grams.
 BITS = 16
 #: Characters taken at a time, to bound memory on very long texts.
@@ -103,6 +105,7 @@ def identify_languages(docs: DataFrame, training: Column | None = None, most: in
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(texts: pd.Series) -> pd.DataFrame:
+        kept("languages", dict)
         return pd.DataFrame([model.value.predict(text) for text in texts], columns=["lang_pred", "score"])
 
     return docs.withColumn("_found", predicted("text")).withColumns(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import connected_components
-from orderlake.llm.tables import written
+from orderlake.llm.tables import kept, written
 
 #: Two documents meet if all minima of one band agree. At similarity 0.8, 3 links in a million are missed.
 BANDS, ROWS = 32, 5
@@ -70,7 +70,7 @@ def minima(runs: np.ndarray) -> np.ndarray:
 
 
 def _sketched(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    known: dict[bytes, int] = {}
+    known = kept("word hashes", dict)
     shifts = np.arange(LANES, dtype=np.uint64) * np.uint64(BITS)
     for batch in batches:
         sizes, sets, bands, sketches = [], [], [], []
@@ -88,7 +88,7 @@ def _sketched(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 
 def _shingled(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    known: dict[bytes, int] = {}
+    known = kept("word hashes", dict)
     for batch in batches:
         sets = [shingles(text, words, known).view(np.int64) for text in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "runs"])

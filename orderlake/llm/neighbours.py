@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 #: Vectors in a block.
 BLOCK = 2048
+#: Tasks that share the candidates of one block of queries.
+SLICES = 8
 
 
 def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20, block: int = BLOCK) -> DataFrame:
@@ -26,7 +28,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20, block:
     every block of candidates in a join on the block's number. A tile's inner products
     are taken on 8-bit values first; the rounding error of each pair has a known
     bound, so only pairs that can still be among the nearest are recomputed in
-    double precision. The result is exact.
+    double precision. A task keeps one heap per query over all its tiles, and the
+    heaps of SLICES tasks are merged. The result is exact.
 
     Returns query_id, rank (from 1), vec_id and score, nearest first, ties to the
     smaller vec_id. Fewer candidates than ``count`` give fewer rows.
@@ -48,7 +51,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, count: int = 20, block:
     candidates = gathered(good, number, "c")
     wanted = gathered(good.where(ask), F.pmod(F.xxhash64("vec_id"), F.lit(max(1, asked))).cast("int"), "q")
     tiles = wanted.withColumn("c_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(candidates, ["dims", "c_block"])
-    return (tiles.repartition("dims", "c_block", "q_block")
+    return (tiles.withColumn("slice", F.col("c_block") % SLICES).repartition("dims", "q_block", "slice")
+            .sortWithinPartitions("dims", "q_block", "slice")
             .mapInPandas(lambda frames: _tile_neighbours(frames, count), "query_id long, vec_id long, score double")
             .repartition("query_id").sortWithinPartitions("query_id")
             .mapInPandas(lambda frames: _merged(frames, count), "query_id long, rank int, vec_id long, score double"))
@@ -82,12 +86,29 @@ def nearest_in_tile(query_ids, queries, ids, values, count):
         yield from zip([query] * len(best), ids[left][best], scores[best], strict=True)
 
 
+def _push(heap: list, count: int, entry: tuple) -> None:
+    if len(heap) < count:
+        heapq.heappush(heap, entry)
+    else:
+        heapq.heappushpop(heap, entry)
+
+
 def _tile_neighbours(frames: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
+    """The nearest of all tiles that a task gets for a block of queries."""
+    def rows(heaps):
+        found = [(query, -neg, score) for query, heap in heaps.items() for score, neg in heap]
+        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+
+    at, heaps = None, {}
     for frame in frames:
         for tile in frame.itertuples():
-            found = nearest_in_tile(np.asarray(tile.q_ids), np.reshape(tile.q_values, (-1, tile.dims)),
-                                    np.asarray(tile.c_ids), np.reshape(tile.c_values, (-1, tile.dims)), count)
-            yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+            if (tile.dims, tile.q_block, tile.slice) != at:
+                yield rows(heaps)
+                at, heaps = (tile.dims, tile.q_block, tile.slice), {}
+            for query, vec, score in nearest_in_tile(np.asarray(tile.q_ids), np.reshape(tile.q_values, (-1, tile.dims)),
+                                                     np.asarray(tile.c_ids), np.reshape(tile.c_values, (-1, tile.dims)), count):
+                _push(heaps.setdefault(query, []), count, (score, -vec))
+    yield rows(heaps)
 
 
 def _merged(frames: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
@@ -102,6 +123,6 @@ def _merged(frames: Iterator[pd.DataFrame], count: int) -> Iterator[pd.DataFrame
             if at != query:
                 out += ranked(query, heap)
                 query, heap = at, []
-            (heapq.heappush if len(heap) < count else heapq.heappushpop)(heap, (score, -vec))
+            _push(heap, count, (score, -vec))
         yield pd.DataFrame(out, columns=["query_id", "rank", "vec_id", "score"])
     yield pd.DataFrame(ranked(query, heap), columns=["query_id", "rank", "vec_id", "score"])

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlake.llm.tables import running_totals, written
+from orderlake.llm.tables import kept, running_totals, written
 
 LENGTH = 4096
 #: Lengths are rounded up to a multiple of this in the linear program.
@@ -72,17 +71,11 @@ def split_words(text: str) -> list[str]:
     return text.split(" ")
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    """One encoder for each tokenizer file and worker process."""
-    return WordEncoder(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
     """Every document's ids, cut into full sequences and one rest: doc_id, start, length, ids_crc32, doc_tokens."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
+        words, end = kept(("encoder", tokenizer), lambda: WordEncoder(tokenizer)), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc, found in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"].to_pylist()), strict=True):

@@ -9,7 +9,9 @@ from orderlake.llm.tables import running_totals, written
 
 #: Bytes that a document takes besides its text.
 OVERHEAD = 8
-ROUNDS = 4
+ROUNDS = 6
+#: A shard's quota while documents move, as a multiple of the mean; what is over the mean is dealt out at the end.
+SPARE = 1.03
 
 
 def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) -> DataFrame:
@@ -18,8 +20,8 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) ->
     ``docs`` needs ``doc_id`` and ``text``. Documents with equal texts are linked
     and should share a shard. They start where a hash of their id puts them. In
     each round a group's members move towards the shard that holds most of the
-    group and still has room; the moves into a shard stop at its quota, the mean
-    of all shards, so a group larger than a shard spreads over as few as it can.
+    group and still has room; the moves into a shard stop at its quota, so a group
+    larger than a shard spreads over as few as it can.
     Documents without a link, and the few that overfill a shard, then raise all
     shards to one level, long ones first.
 
@@ -67,10 +69,12 @@ def _propagate(linked: DataFrame, shards: int, quota: float, rounds: int) -> Dat
     cells = written(linked.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int"))
                     .groupBy("link", "size", "shard").agg(F.count("*").alias("n")), "cells")
     for _ in range(rounds):
-        room = [quota - x for x in _loads(cells, shards, F.col("n") * F.col("size"))]
+        room = [SPARE * quota - x for x in _loads(cells, shards, F.col("n") * F.col("size"))]
         pull = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
         best = cells.where(_pick(room, "shard") > 0).groupBy("link").agg(F.max(pull).alias("best"))
         wish = written(cells.join(best, "link", "left").withColumn("moves", F.coalesce(F.col("best") > pull, F.lit(False))), "wishes")
+        leaving = _loads(wish.where("moves"), shards, F.col("n") * F.col("size"))
+        room = [a + b for a, b in zip(room, leaving, strict=True)]
         into = running_totals(wish.where("moves").withColumn("to", F.col("best.shard")), ["to"], ["link", "shard"],
                               {"before": F.col("n") * F.col("size")})
         fits = F.floor((_pick(room, "to") - F.col("before")) / F.col("size"))

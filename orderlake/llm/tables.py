@@ -16,6 +16,20 @@ RANGE_BITS = 12
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+_kept: dict = {}
+
+
+def kept(key, make):
+    """An object that a Python worker keeps between tasks; asking for another drops it.
+
+    Workers serve one operator after the other, so their memory holds one such object at a time.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows read back from Parquet under the cluster's shared folder.
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import os
 from collections import deque
-from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.tables import kept
+
 #: Follows the last byte of each word, as a symbol of its own.
 END = 256
 SYMBOLS = 257
@@ -95,12 +96,6 @@ class PieceCounter:
         return found
 
 
-@lru_cache(maxsize=2)
-def counter(path: str) -> tuple[PieceCounter, dict[str, int]]:
-    """One automaton and one memory of word counts for each vocabulary and worker process."""
-    return PieceCounter(vocabulary_symbols(path)), {}
-
-
 def count_pieces(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Words and greedy word pieces of every whole text.
 
@@ -117,7 +112,7 @@ def count_pieces(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     @F.pandas_udf("n_words long, n_tokens long")
     def counted(texts: pd.Series) -> pd.DataFrame:
-        automaton, known = counter(path)
+        automaton, known = kept(("pieces", path), lambda: (PieceCounter(vocabulary_symbols(path)), {}))
         out = []
         for text in texts:
             words = (text or "").lower().split()
