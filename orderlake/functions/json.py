@@ -160,10 +160,21 @@ def payload_shape(data: str | Column) -> Column:
 
 
 def order_fields(data: str | Column, fields=ORDER_FIELDS) -> list[Column]:
-    """Top-level members of a JSON object as text (numbers as text, JSON null as
+    """Top-level members of a JSON object as text (numbers as written, JSON null as
     null, escapes resolved), one column per field name."""
-    v = F.try_parse_json(as_column(data))
-    return [F.try_variant_get(v, f"$.{f}", "string").alias(f) for f in fields]
+    d = as_column(data)
+    return [member_text(d, F.try_parse_json(d), f).alias(f) for f in fields]
+
+
+def member_text(data: Column, parsed: Column, field: str) -> Column:
+    """One top-level member as text. Parsing would turn 12.50 into 12.5, so a
+    number's text is taken from the payload itself, after the members before it."""
+    value = r"(?:" + _STRING + r'|[^"{}\[\],]++)'
+    before = r"^\s*+\{(?:\s*+" + _STRING + r"\s*+:\s*+" + value + r"\s*+,)*?"
+    number = F.regexp_extract(data, before + r'\s*+"' + field + r'"\s*+:\s*+([-0-9][-+.0-9eE]*+)', 1)
+    text = F.try_variant_get(parsed, f"$.{field}", "string")
+    is_number = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(is_number & (number != ""), number).otherwise(text)
 
 
 def order_id_is_text(data: str | Column) -> Column:

@@ -31,7 +31,19 @@ def parse_amount(c: str | Column) -> Column:
 
 def revenue(amount: str | Column = "amount") -> Column:
     """Sum of non-null amounts, each rounded to 4 decimals, as double; null if none."""
-    return F.sum(as_column(amount).try_cast(MONEY)).cast("double")
+    return joined_sums(*money_sums(amount))
+
+
+def money_sums(amount: str | Column = "amount") -> tuple[Column, Column]:
+    """The exact sum of the amounts that MONEY can hold, and the sum of the others as doubles, which at that
+    size have no four decimals to lose."""
+    exact = as_column(amount).try_cast(MONEY)
+    return F.sum(exact), F.sum(F.when(exact.isNull(), as_column(amount).cast("double")))
+
+
+def joined_sums(exact: Column, large: Column) -> Column:
+    """Both of the money sums in one double; null if there is neither."""
+    return F.coalesce(exact.cast("double") + large, exact.cast("double"), large)
 
 
 def amount_count(amount: str | Column = "amount") -> Column:

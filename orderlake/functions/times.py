@@ -16,10 +16,10 @@ _DATE_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}{sep}([01][0-9]|2[0-3]):[0-5][0-9]:[0-5
 _ZONE = r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?"
 
 # Accepted by the loads: 'T' or one space, up to 6 fraction digits, optional zone.
-EVENT_TIME = "^" + _DATE_TIME.replace("{sep}", "[T ]") + r"(\.[0-9]{1,6})?" + _ZONE + "$"
+EVENT_TIME = "^" + _DATE_TIME.replace("{sep}", "[T ]") + r"(\.[0-9]{1,6})?" + _ZONE + r"\z"
 
 # The documented ISO 8601 rule: 'T' only, 1 to 9 fraction digits, optional zone.
-ISO_8601 = "^" + _DATE_TIME.replace("{sep}", "T") + r"(\.[0-9]{1,9})?" + _ZONE + "$"
+ISO_8601 = "^" + _DATE_TIME.replace("{sep}", "T") + r"(\.[0-9]{1,9})?" + _ZONE + r"\z"
 
 
 def _wall_clock(t: Column, fraction_digits: int) -> Column:

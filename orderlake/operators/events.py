@@ -15,6 +15,7 @@ from orderlake.functions.json import (
     ORDER_FIELDS,
     exact_shape,
     fully_split,
+    member_text,
     order_fields,
     order_id_is_text,
     payload_shape,
@@ -75,8 +76,8 @@ def decode_events(df: DataFrame, data: str = "data", keep: tuple[str, ...] = ())
     # parsed value (null when the payload is not one object).
     decoded = shape(data).isin("flat", "nested")
     shaped = (df.select(*keep, decoded.alias("decoded"), F.col(data).alias("_data"))
-              .select(*keep, "decoded", F.when(F.col("decoded"), F.try_parse_json("_data")).alias("_v")))
-    fields = {f: F.try_variant_get("_v", f"$.{f}", "string") for f in ORDER_FIELDS}
+              .select(*keep, "decoded", "_data", F.when(F.col("decoded"), F.try_parse_json("_data")).alias("_v")))
+    fields = {f: member_text(F.col("_data"), F.col("_v"), f) for f in ORDER_FIELDS}
     fields["amount"] = parse_amount(fields["amount"])
     return shaped.select(*keep, "decoded", *[c.alias(k) for k, c in fields.items()])
 

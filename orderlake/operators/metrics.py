@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from orderlake.functions.numbers import MONEY, money_aggregates, with_avg_ticket
+from orderlake.functions.numbers import joined_sums, money_aggregates, money_sums, with_avg_ticket
 from orderlake.functions.times import minute_start, ntz_to_epoch_micros
 
 
@@ -41,14 +41,14 @@ def store_totals(df: DataFrame, key: str = "store_id", amount: str = "amount") -
     parts from which both the per-store metric and the overall total follow."""
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.sum(F.col(amount).try_cast(MONEY)).alias("_revenue"),
+        *[c.alias(name) for c, name in zip(money_sums(amount), ("_revenue", "_large"), strict=True)],
         F.count(F.col(amount)).alias("_amounts"),
     )
 
 
 def performance_from_totals(totals: DataFrame, key: str = "store_id") -> DataFrame:
     """store_performance computed from store_totals output."""
-    return with_avg_ticket(totals.withColumn("revenue", F.col("_revenue").cast("double"))).select(
+    return with_avg_ticket(totals.withColumn("revenue", joined_sums(F.col("_revenue"), F.col("_large")))).select(
         key, "total_orders", "revenue", "avg_ticket")
 
 
@@ -56,7 +56,7 @@ def total_from_totals(totals: DataFrame) -> DataFrame:
     """total_revenue computed from store_totals output; exact, since the
     per-key sums are decimals."""
     return totals.agg(F.coalesce(F.sum("total_orders"), F.lit(0)).alias("total_orders"),
-                      F.sum("_revenue").cast("double").alias("revenue"))
+                      joined_sums(F.sum("_revenue"), F.sum("_large")).alias("revenue"))
 
 
 def total_revenue(df: DataFrame, amount: str = "amount") -> DataFrame:

@@ -39,12 +39,13 @@ REPORT_COLUMNS = ("rule", "column_name", "element_count", "missing_count", "unex
 
 
 class QualityGateError(RuntimeError):
-    """Raised when a load fails its quality gate; carries the rule report rows."""
+    """Raised when a load fails its quality gate; carries the rule report rows and offending values."""
 
-    def __init__(self, report: list[dict]):
-        self.report = report
+    def __init__(self, report: list[dict], values: list[dict] | None = None):
+        self.report, self.values = report, values or []
         failed = sorted({r["rule"] + " on " + r["column_name"] for r in report if not r["success"]})
-        super().__init__("quality gate failed: " + "; ".join(failed))
+        shown = "".join(f"; {v['column_name']} {v['value']!r} in {v['unexpected_rows']} rows" for v in self.values)
+        super().__init__("quality gate failed: " + "; ".join(failed) + shown)
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.schema import ORDER_COLUMNS
+from orderlake.schema import CLEAN_TYPES, ORDER_COLUMNS
 from orderlake.streaming.drain import split_and_clean
 
 
@@ -39,7 +39,7 @@ def backfill_days(spark: SparkSession, raw_root: str, first: dt.date, last: dt.d
     folder's year, month and day."""
     folders = existing(spark, day_folders(raw_root, first, last))
     if not folders:
-        schema = ", ".join(f"{c} string" for c in ORDER_COLUMNS)
+        schema = ", ".join(f"`{c}` {CLEAN_TYPES[c]}" for c in ORDER_COLUMNS)
         return spark.createDataFrame([], schema + ", year int, month int, day int")
     bodies = (spark.read.format("text").option("wholetext", "true").option("basePath", raw_root)
               .load(folders)

@@ -40,6 +40,7 @@ def build_gold(spark: SparkSession, source_table: str, gold_root: str, database:
         path = f"{gold_root.rstrip('/')}/{name}"
         df.write.mode("overwrite").parquet(path)
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE `{database}`.`{name}` SET LOCATION '{path}'")
         spark.catalog.refreshTable(f"{database}.{name}")
         counts.append(spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("gold_table"), "row_count"))

@@ -23,8 +23,8 @@ from orderlake.sources.tables import read_table, register_view
 STORE_PERFORMANCE_SQL = """
 SELECT store_id,
        COUNT(*) AS total_orders,
-       CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE) AS revenue,
-       CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE) / NULLIF(COUNT(amount), 0) AS avg_ticket
+       COALESCE(CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE) + SUM(CASE WHEN TRY_CAST(amount AS DECIMAL(18,4)) IS NULL THEN amount END), CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE), SUM(CASE WHEN TRY_CAST(amount AS DECIMAL(18,4)) IS NULL THEN amount END)) AS revenue,
+       COALESCE(CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE) + SUM(CASE WHEN TRY_CAST(amount AS DECIMAL(18,4)) IS NULL THEN amount END), CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE), SUM(CASE WHEN TRY_CAST(amount AS DECIMAL(18,4)) IS NULL THEN amount END)) / NULLIF(COUNT(amount), 0) AS avg_ticket
 FROM {table}
 GROUP BY store_id
 ORDER BY revenue DESC NULLS LAST, store_id ASC NULLS LAST

@@ -2,8 +2,8 @@
 -- orders, revenue and average ticket; listed and open flags from the store list.
 WITH perf AS (
     SELECT store_id, count(*) AS total_orders,
-           CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE) AS revenue,
-           CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE) / nullif(count(amount), 0) AS avg_ticket
+           COALESCE(CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE) + SUM(CASE WHEN TRY_CAST(amount AS DECIMAL(18,4)) IS NULL THEN amount END), CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE), SUM(CASE WHEN TRY_CAST(amount AS DECIMAL(18,4)) IS NULL THEN amount END)) AS revenue,
+           COALESCE(CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE) + SUM(CASE WHEN TRY_CAST(amount AS DECIMAL(18,4)) IS NULL THEN amount END), CAST(SUM(TRY_CAST(amount AS DECIMAL(18,4))) AS DOUBLE), SUM(CASE WHEN TRY_CAST(amount AS DECIMAL(18,4)) IS NULL THEN amount END)) / nullif(count(amount), 0) AS avg_ticket
     FROM lake_orders GROUP BY store_id
 )
 SELECT coalesce(p.store_id, s.store_id) AS store_id, s.store_name, s.restaurant, s.city,

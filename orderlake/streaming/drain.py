@@ -16,14 +16,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.json import ORDER_FIELDS
+from orderlake.functions.json import ORDER_FIELDS, non_space_length
 from orderlake.operators import events, quality
 from orderlake.operators.cleaning import clean_orders
-from orderlake.schema import CLEAN_TYPES, STREAM_TAG, conform
+from orderlake.schema import STREAM_TAG, conform
+from orderlake.sources.files import MAX_FILE_AGE
 from orderlake.sources.lake import write_loads
 
 ERROR_COLUMNS = ("object_key", "ordinal", "record", "reason")
@@ -75,13 +76,20 @@ def split_and_clean(bodies: DataFrame, tag: str = STREAM_TAG, at: dt.datetime |
 def read_raw_stream(spark: SparkSession, raw_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed files under raw_root at any depth as a stream of (object_key, body)."""
     reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true").option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(raw_root).select(F.col("_metadata.file_path").alias("object_key"),
                                         F.col("value").alias("body"))
 
 
+def empty_bodies(bodies: DataFrame) -> DataFrame:
+    """An error piece for each delivered file without any text."""
+    return bodies.where(non_space_length(F.coalesce("body", F.lit(""))) == 0).select(
+        "object_key", F.lit(0).alias("ordinal"), F.col("body").alias("record"), F.lit(False).alias("complete"),
+        F.lit(events.UNPARSEABLE).alias("reason"))
+
+
 def load_id_for(stream_name: str, batch_id: int) -> str:
     return f"stream-{stream_name}-{batch_id:09d}"
 
@@ -90,11 +98,13 @@ def _write_batch(bodies: DataFrame, batch_id: int, stream_name: str, clean_path:
                  rules: list[quality.Rule] | None, report_path: str | None) -> None:
     load_id = load_id_for(stream_name, batch_id)
     # Split once: both the clean write and the error write read these pieces.
-    pieces = classified_pieces(bodies).persist(StorageLevel.MEMORY_AND_DISK)
+    pieces = classified_pieces(bodies).unionByName(empty_bodies(bodies)).persist(StorageLevel.MEMORY_AND_DISK)
     orders, bad = clean_and_errors(pieces)
     try:
         if rules is not None:
-            report = quality.validate(orders.select(*ORDER_FIELDS), rules)
+            # The gate judges the text as sent: cleaning would turn NY into Ny, and a bad amount into a null that passes.
+            sent = pieces.where(F.col("reason").isNull()).select(*events.order_text_fields("record", ORDER_FIELDS))
+            report = quality.validate(sent, rules)
             report = report.withColumns({"load_id": F.lit(load_id), "checked_at": F.current_timestamp()})
             rows = report.collect()
             if report_path:
@@ -127,10 +137,6 @@ def drain_backlog(spark: SparkSession, raw_root: str, clean_path: str, error_pat
     return writer.start()
 
 
-def clean_columns() -> list[Column]:
-    return [F.col(c) for c in CLEAN_TYPES]
-
-
 def load_stream_gated(spark: SparkSession, raw_root: str, clean_path: str, error_path: str, checkpoint: str,
                       rules: list[quality.Rule] | None = None, report_path: str | None = None,
                       **kw) -> StreamingQuery:
