@@ -24,7 +24,9 @@ CENTRES = 3
 #: Shingles hashed at a time.
 PIECE = 4096
 #: Distinct words whose hashes a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+#: Texts sketched at a time.
+TOGETHER = 1000
 
 HASHES = BANDS * ROWS
 LANES = 64 // BITS
@@ -72,7 +74,7 @@ def minima(runs: np.ndarray) -> np.ndarray:
 def _sketched(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     known = kept("word hashes", dict)
     shifts = np.arange(LANES, dtype=np.uint64) * np.uint64(BITS)
-    for batch in batches:
+    for batch in (part.slice(k, TOGETHER) for part in batches for k in range(0, len(part), TOGETHER)):
         sizes, sets, bands, sketches = [], [], [], []
         for text in batch["text"].to_pylist():
             runs = shingles(text, words, known)
