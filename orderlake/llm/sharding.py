@@ -9,7 +9,9 @@ from orderlake.llm.tables import running_totals, written
 
 #: Bytes that a document takes besides its text.
 OVERHEAD = 8
-ROUNDS = 6
+ROUNDS = 4
+#: Stands for no shard yet.
+FREE = -1
 #: A shard's quota while documents move, as a multiple of the mean; what is over the mean is dealt out at the end.
 SPARE = 1.03
 
@@ -40,17 +42,19 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) ->
     quota = (base.agg(F.sum("size")).first()[0] or 0) / shards
     groups = base.groupBy("link").agg(F.count("*").alias("members")).where("members > 1").select("link")
     linked = written(base.join(groups, "link", "left_semi"), "linked")
-    cells = _propagate(linked, shards, quota, rounds)
+    # Groups that a full shard holds beyond the mean are dealt out again with the documents that have no link.
+    cells = running_totals(_propagate(linked, shards, quota, rounds), ["shard"], ["link"], {"before": F.col("n") * F.col("size")})
+    fits = F.greatest(F.lit(0), F.least("n", F.floor((quota - F.col("before")) / F.col("size"))))
+    cells = cells.withColumn("parts", F.array(F.struct("shard", fits.alias("n")), F.struct(F.lit(FREE).alias("shard"), (F.col("n") - fits).alias("n"))))
+    cells = cells.select("link", F.inline("parts")).groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0")
     upto = Window.partitionBy("link").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
     spans = cells.withColumn("high", F.sum("n").over(upto)).select("link", "shard", (F.col("high") - F.col("n")).alias("low"), "high")
     ranked = running_totals(linked, ["link"], ["doc_id"], {"rank": F.lit(1)})
     columns = ["doc_id", "size", "text_crc32"]
     placed = written(ranked.join(spans, "link").where("rank >= low AND rank < high").select(*columns, "shard"), "placed")
-    # What a full shard holds beyond its quota is dealt out again with the documents that have no link.
-    placed = written(running_totals(placed, ["shard"], ["doc_id"], {"before": F.col("size")})
-                     .withColumn("fits", F.col("before") + F.col("size") <= quota), "fitted")
-    free = base.join(groups, "link", "left_anti").select(*columns).unionByName(placed.where("NOT fits").select(*columns))
-    placed = _pour(placed.where("fits").select(*columns, "shard"), written(free, "free"), shards)
+    free = base.join(groups, "link", "left_anti").select(*columns).unionByName(placed.where(F.col("shard") == FREE).select(*columns))
+    placed = placed.where(F.col("shard") != FREE)
+    placed = _pour(placed, written(free, "free"), shards)
     return running_totals(placed, ["shard"], ["doc_id"], {"slot": F.lit(1)})
 
 
@@ -71,8 +75,10 @@ def _propagate(linked: DataFrame, shards: int, quota: float, rounds: int) -> Dat
     for _ in range(rounds):
         room = [SPARE * quota - x for x in _loads(cells, shards, F.col("n") * F.col("size"))]
         pull = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
+        # Between equal parts of a group, the one in a full shard gives way; nothing could join it there.
+        own = F.struct("n", F.when(_pick(room, "shard") > 0, F.xxhash64("link", "shard")).otherwise(F.lit(-(1 << 63))).alias("tie"), "shard")
         best = cells.where(_pick(room, "shard") > 0).groupBy("link").agg(F.max(pull).alias("best"))
-        wish = written(cells.join(best, "link", "left").withColumn("moves", F.coalesce(F.col("best") > pull, F.lit(False))), "wishes")
+        wish = written(cells.join(best, "link", "left").withColumn("moves", F.coalesce(F.col("best") > own, F.lit(False))), "wishes")
         leaving = _loads(wish.where("moves"), shards, F.col("n") * F.col("size"))
         room = [a + b for a, b in zip(room, leaving, strict=True)]
         into = running_totals(wish.where("moves").withColumn("to", F.col("best.shard")), ["to"], ["link", "shard"],
