@@ -25,8 +25,8 @@ CENTRES = 3
 PIECE = 4096
 #: Distinct words whose hashes a task remembers.
 REMEMBERED = 250_000
-#: Texts sketched at a time.
-TOGETHER = 1000
+#: Texts taken at a time.
+TOGETHER = 500
 
 HASHES = BANDS * ROWS
 LANES = 64 // BITS
@@ -71,10 +71,14 @@ def minima(runs: np.ndarray) -> np.ndarray:
     return low
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (part.slice(k, TOGETHER) for part in batches for k in range(0, len(part), TOGETHER))
+
+
 def _sketched(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     known = kept("word hashes", dict)
     shifts = np.arange(LANES, dtype=np.uint64) * np.uint64(BITS)
-    for batch in (part.slice(k, TOGETHER) for part in batches for k in range(0, len(part), TOGETHER)):
+    for batch in _small(batches):
         sizes, sets, bands, sketches = [], [], [], []
         for text in batch["text"].to_pylist():
             runs = shingles(text, words, known)
@@ -91,7 +95,7 @@ def _sketched(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 def _shingled(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     known = kept("word hashes", dict)
-    for batch in batches:
+    for batch in _small(batches):
         sets = [shingles(text, words, known).view(np.int64) for text in batch["text"].to_pylist()]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "runs"])
 
