@@ -13,6 +13,9 @@ from orderlake.llm import exact, language, minhash, mixing, packing
 from orderlake.llm.tables import written
 from orderlake.sources.tables import read_table
 
+#: Words that a packing worker remembers: few, since executors still hold the memory that earlier stages touched.
+REMEMBERED = 300_000
+
 
 def readable(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in a language; texts without letters go."""
@@ -36,7 +39,7 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Training sequences: where each piece of each document lies."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, remembered=REMEMBERED)
 
 
 STAGES = [

@@ -38,8 +38,8 @@ class WordEncoder:
     apart by MARK, which is a token of its own.
     """
 
-    def __init__(self, path: str):
-        self.model, self.known = Tokenizer.from_file(path), {"": b""}
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self.model, self.known, self.remembered = Tokenizer.from_file(path), {"": b""}, remembered
         (self.mark,) = self.model.encode(MARK, add_special_tokens=False).ids
 
     def learn(self, words: list[str]) -> None:
@@ -58,7 +58,7 @@ class WordEncoder:
         """Each text's ids as little-endian 32-bit numbers; null counts as empty."""
         for start in range(0, len(texts), TEXTS):
             split = [split_words(text or "") for text in texts[start:start + TEXTS]]
-            if len(self.known) > REMEMBERED:
+            if len(self.known) > self.remembered:
                 self.known = {"": b""}
             self.learn(list(set().union(*split).difference(self.known)))
             for words in split:
@@ -71,11 +71,11 @@ def split_words(text: str) -> list[str]:
     return text.split(" ")
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, remembered: int = REMEMBERED) -> DataFrame:
     """Every document's ids, cut into full sequences and one rest: doc_id, start, length, ids_crc32, doc_tokens."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = kept(("encoder", tokenizer), lambda: WordEncoder(tokenizer)), np.array([END_ID], "<u4").tobytes()
+        words, end = kept(("encoder", tokenizer, remembered), lambda: WordEncoder(tokenizer, remembered)), np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc, found in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"].to_pylist()), strict=True):
@@ -88,12 +88,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> DataF
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, remembered: int = REMEMBERED) -> DataFrame:
     """Packs all documents into sequences of at most ``length`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text`` (null: empty); ``tokenizer`` is the
     path of a tokenizer file that executors can read (by default
-    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names). Each document
+    ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names). Each Python
+    worker keeps the ids of about ``remembered`` words, some 200 bytes each;
+    fewer cost time, not results. Each document
     ends with the id END_ID. Full sequences are cut off first. The rests, one for each
     document, are packed whole: a linear program over the histogram of their
     lengths finds patterns that fill a sequence, and the k-th document of a
@@ -106,7 +108,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     """
     spark = docs.sparkSession
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = written(token_pieces(docs, path, length).withColumn("size", F.ceil(F.col("length") / STEP).cast("int")), "pieces")
+    pieces = written(token_pieces(docs, path, length, remembered).withColumn("size", F.ceil(F.col("length") / STEP).cast("int")), "pieces")
     rests = pieces.where(F.col("length") < length)
     histogram = dict(rests.groupBy("size").count().collect())
     plan = cut_patterns(histogram, length // STEP)
