@@ -191,14 +191,12 @@ def validate(df: DataFrame, rules: Sequence[Rule] | None = None, by: Sequence[st
     return grouped.select(*by, F.inline(rows))
 
 
-def unexpected_values(df: DataFrame, rules: Sequence[Rule] | None = None, n: int = 20) -> DataFrame:
-    """Failure detail: per rule, its n most frequent unexpected values as written
-    (ties by value, null first), with their row counts and rank from 1. Rules
-    without unexpected values give no rows.
+def unexpected_counts(df: DataFrame, rules: Sequence[Rule] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Every unexpected value as written, per rule (and group of `by`), with the
+    number of rows that hold it. Rules without unexpected values give no rows.
 
     Each data row contributes one (rule, value) pair per rule it breaks; the pairs
-    are counted with partial aggregation, and the per-rule top n is cut with a
-    row_number filter that Spark applies per partition before the final sort."""
+    are counted with partial aggregation."""
     rules = list(rules or default_suite())
     _check_columns(df, rules)
     data = _attach_memberships(df, rules)
@@ -210,8 +208,16 @@ def unexpected_values(df: DataFrame, rules: Sequence[Rule] | None = None, n: int
         ))
         for i, r in enumerate(rules)
     ])
-    pairs = data.select(F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h")).select("h.*")
-    counted = pairs.groupBy("rule", "column_name", "value").agg(F.count(F.lit(1)).alias("unexpected_rows"))
+    pairs = data.select(*by, F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h")).select(*by, "h.*")
+    return pairs.groupBy(*by, "rule", "column_name", "value").agg(F.count(F.lit(1)).alias("unexpected_rows"))
+
+
+def unexpected_values(df: DataFrame, rules: Sequence[Rule] | None = None, n: int = 20) -> DataFrame:
+    """Failure detail in short: per rule, its n most frequent unexpected values
+    (ties by value, null first), with their row counts and rank from 1. The top n
+    is cut with a row_number filter that Spark applies per partition before the
+    final sort."""
+    counted = unexpected_counts(df, rules)
     order = Window.partitionBy("rule", "column_name").orderBy(
         F.desc("unexpected_rows"), F.asc_nulls_first("value"))
     return (counted.withColumn("rank", F.row_number().over(order))

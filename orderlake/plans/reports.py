@@ -151,6 +151,11 @@ def unexpected_value_listing(spark: SparkSession, root: str) -> DataFrame:
     return quality.unexpected_values(_batch(spark, root), quality.default_suite(), 20)
 
 
+def failed_export_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Every offending value of each failed export, with the lines that hold it."""
+    return quality.unexpected_counts(_batch(spark, root), quality.default_suite(), by=["file_name"])
+
+
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     """Per export: whether it passes the gate, and the rules it fails."""
     return quality.gate_decisions(_batch(spark, root), quality.default_suite(), by=["file_name"])

@@ -111,10 +111,12 @@ def test_live_orders_per_minute(spark, scratch):
 
 def test_route_stream_errors(spark, scratch):
     folder, base = f"{scratch}/records", f"{scratch}/route"
-    write_records(spark, folder, 0, [order(1), '{"order_id": ""}', "{", None], dt.datetime(2024, 1, 2))
-    run(live.route_stream_errors(record_stream(spark, folder), f"{base}/good", f"{base}/errors",
+    write_records(spark, folder, 0, [order(1, city="new york"), '{"order_id": ""}', "{", None], dt.datetime(2024, 1, 2))
+    run(live.route_stream_errors(record_stream(spark, folder), f"{base}/clean", f"{base}/errors",
                                  f"{base}/checkpoint", available_now=True))
-    assert spark.read.parquet(f"{base}/good").count() == 1
+    loaded = [(r["order_id"], r["amount"], r["city"], r["timestamp"], r["input_source"])
+              for r in lake.read_clean(spark, f"{base}/clean").collect()]
+    assert loaded == [("u-1", 10.0, "New York", dt.datetime(2024, 1, 2, 3, 4, 5), "stream_kinesis")]
     reasons = sorted(r["reason"] for r in spark.read.parquet(f"{base}/errors").collect())
     assert reasons == [events.NO_ORDER_ID, events.UNPARSEABLE, events.UNPARSEABLE]
 
