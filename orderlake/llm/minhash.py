@@ -159,15 +159,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     main = (left.groupBy("band", "part").count().groupBy("band")
             .agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1"))
     left = written(left.join(main, "band").where(~F.array_contains("centres", F.col("id"))).join(sketches, "id")
-                   .select("band", "id", "part", "sketch", "bands", (F.col("part") != F.col("main")).alias("outside")), "left")
+                   .select("band", "id", "part", "sketch", F.slice("bands", F.lit(1), (F.array_position("bands", F.col("band")) - 1).cast("int")).alias("earlier"), (F.col("part") != F.col("main")).alias("outside")), "left")
     one, two = ([F.col(c).alias(f"{side}_{c}" if c != "id" else side) for c in left.columns] for side in "ab")
     # A pair that shares several bands is looked at in the first of them.
     apart = ((F.col("a_band") == F.col("b_band")) & (F.col("a_part") != F.col("b_part")) & likely
-             & (F.array_intersect("a_bands", "b_bands")[0] == F.col("a_band")))
+             & ~F.arrays_overlap("a_earlier", "b_earlier"))
     some = written(left.select(*one).where("a_outside").join(left.select(*two), apart, "left_semi"), "some")
     others = written(left.select(*two).join(some, apart, "left_semi"), "others")
     runs = written(_runs(docs, some.select(F.col("a").alias("id")).union(others.select("b")), words), "shingles")
-    more = written(_with_runs(some, runs, "a").join(_with_runs(others, runs, "b"), apart & _similar(percent)).select("a", "b").distinct(), "links")
+    # Half of each hash is enough to sort out nearly all pairs, and keeps the rows of busy buckets small.
+    short = runs.select("id", F.transform("runs", lambda x: F.shiftright(x, 32).cast("int")).alias("runs"))
+    pairs = written(_with_runs(some, short, "a").join(_with_runs(others, short, "b"), apart & _similar(percent - 1)).select("a", "b").distinct(), "pairs")
+    more = written(_with_runs(pairs, runs, "a").transform(lambda p: _with_runs(p, runs, "b"))
+                   .where(_similar(percent)).select("a", "b"), "links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
     return (sketched.join(sets, "set_key", "left").join(groups.withColumnRenamed("node", "first"), "first", "left")
