@@ -42,8 +42,14 @@ def shard_documents(docs: DataFrame, shards: int = 24, rounds: int = ROUNDS) ->
     quota = (base.agg(F.sum("size")).first()[0] or 0) / shards
     groups = base.groupBy("link").agg(F.count("*").alias("members")).where("members > 1").select("link")
     linked = written(base.join(groups, "link", "left_semi"), "linked")
-    # Groups that a full shard holds beyond the mean are dealt out again with the documents that have no link.
-    cells = running_totals(_propagate(linked, shards, quota, rounds), ["shard"], ["link"], {"before": F.col("n") * F.col("size")})
+    # What a full shard holds beyond the mean is dealt out again with the documents that have no link. Its largest
+    # groups go first, since they free the most room for each group that is cut.
+    cells = _propagate(linked, shards, quota, rounds).withColumn("scale", F.log2(F.col("n") * F.col("size")).cast("int"))
+    smaller = Window.partitionBy("shard").orderBy("scale").rowsBetween(Window.unboundedPreceding, -1)
+    below = cells.groupBy("shard", "scale").agg(F.sum(F.col("n") * F.col("size")).alias("sum")).select(
+        "shard", "scale", F.coalesce(F.sum("sum").over(smaller), F.lit(0)).alias("below"))
+    cells = (running_totals(cells, ["shard", "scale"], ["link"], {"before": F.col("n") * F.col("size")})
+             .join(below, ["shard", "scale"]).withColumn("before", F.col("below") + F.col("before")))
     fits = F.greatest(F.lit(0), F.least("n", F.floor((quota - F.col("before")) / F.col("size"))))
     cells = cells.withColumn("parts", F.array(F.struct("shard", fits.alias("n")), F.struct(F.lit(FREE).alias("shard"), (F.col("n") - fits).alias("n"))))
     cells = cells.select("link", F.inline("parts")).groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0")
