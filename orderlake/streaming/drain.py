@@ -27,6 +27,9 @@ from orderlake.schema import STREAM_TAG, conform
 from orderlake.sources.files import MAX_FILE_AGE
 from orderlake.sources.lake import write_loads
 
+# Files that one micro-batch of a backlog takes; delivered files hold 1 MB at most.
+BACKLOG_FILES = 10_000
+
 ERROR_COLUMNS = ("object_key", "ordinal", "record", "reason")
 
 # The drain's error table as written: the pieces, the routing stamp and the load partition columns.
@@ -127,8 +130,9 @@ def drain_backlog(spark: SparkSession, raw_root: str, clean_path: str, error_pat
     loaded and stops; otherwise it runs on a processing-time trigger. With rules,
     each micro-batch must pass the quality gate first: a failed batch writes
     nothing, records its report and stops the stream (and a restart meets the
-    same batch again)."""
-    stream = read_raw_stream(spark, raw_root, max_files_per_trigger)
+    same batch again). A backlog is taken in micro-batches of BACKLOG_FILES
+    unless max_files_per_trigger says otherwise."""
+    stream = read_raw_stream(spark, raw_root, max_files_per_trigger or (BACKLOG_FILES if available_now else None))
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: _write_batch(df, bid, stream_name, clean_path, error_path,
                                                          rules, report_path))
