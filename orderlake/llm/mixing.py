@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.tables import WORD, running_totals, written
 
-#: Slots in the schedule at most; a block holds the words of one slot.
+#: A block holds the words of one slot. All words make this many blocks at most if the sources are large.
 SLOTS = 1 << 20
-#: Words in a block at least.
+#: Words in a large source's block at least.
 LEAST_BLOCK = 8
+#: Slots of a source at least, down to blocks of one word: its share of the schedule is met to a few slots.
+LEAST_SLOTS = 1 << 10
 #: Fractional part of the golden ratio.
 GOLDEN = 0.6180339887498949
 
@@ -48,11 +51,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     """How many words of each document a mix with the target weights takes.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. Each source's documents
-    are put in a fixed shuffled order and cut into blocks of equally many words.
-    Slot i of the schedule is the golden-ratio point frac(i * phi), mapped
-    through the sources' cumulative targets, so every stretch of the schedule
-    already has the target proportions. The k-th slot of a source takes its k-th
-    block, starting over after the last one, and at most ``most`` times.
+    are put in a fixed shuffled order and cut into blocks of equally many words;
+    small sources have shorter blocks, so that they too fill many slots. Slot i
+    of the schedule is the golden-ratio point frac(i * phi), mapped through the
+    sources' cumulative numbers of slots (target by block length), so every
+    stretch of the schedule already has the target proportions. The k-th slot of
+    a source takes its k-th block, starting over after the last one, and at most
+    ``most`` times.
 
     Returns doc_id, size (words; null text: 0), source_size, target and taken
     (words the mix takes, repeats counted). A source without words gets target 0.
@@ -62,33 +67,42 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
                                 .cast("long").alias("size")), "sizes")
     targets = written(source_targets(sizes, weights, most), "targets")
     total = targets.agg(F.sum("source_size")).first()[0] or 0
-    block = max(LEAST_BLOCK, -(-total // SLOTS))
+    targets = targets.withColumn("length", _block_length(max(LEAST_BLOCK, -(-total // SLOTS))))
     placed = running_totals(
         sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
-        .select("doc_id", "size", "source_no", "source_size", "target"), ["source_no"], ["doc_id"], {"start": F.col("size")})
-    times = _block_times(targets, total, block, most)
+        .select("doc_id", "size", "source_no", "source_size", "target", "length"), ["source_no"], ["doc_id"], {"start": F.col("size")})
+    times = _block_times(targets, most)
     pieces = (placed.where("size > 0")
-              .select("doc_id", "source_no", "start", (F.col("start") + F.col("size")).alias("end"),
-                      F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block"))
+              .select("doc_id", "source_no", "start", (F.col("start") + F.col("size")).alias("end"), "length",
+                      F.explode(F.sequence(F.floor(F.col("start") / F.col("length")),
+                                           F.floor((F.col("start") + F.col("size") - 1) / F.col("length")))).alias("block"))
               .join(times, ["source_no", "block"])
               .groupBy("doc_id", "source_no", "start")
-              .agg(F.sum(F.col("times") * (F.least("end", (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block))).alias("taken")))
+              .agg(F.sum(F.col("times") * (F.least("end", (F.col("block") + 1) * F.col("length")) - F.greatest("start", F.col("block") * F.col("length")))).alias("taken")))
     return (placed.join(pieces, ["doc_id", "source_no", "start"], "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
-def _block_times(targets: DataFrame, total: int, block: int, most: int) -> DataFrame:
+def _block_length(most: int) -> Column:
+    """Words in a source's blocks: ``most``, or fewer if its own words or its target would fill too few slots."""
+    fine = F.ceil(F.least("source_size", "target") / LEAST_SLOTS)
+    return F.greatest(F.ceil(F.col("source_size") / SLOTS), F.least(F.lit(most), fine), F.lit(1))
+
+
+def _block_times(targets: DataFrame, most: int) -> DataFrame:
     """How often the schedule takes each block: (source_no, block, times)."""
     spark = targets.sparkSession
     upto = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
     shares = (targets.where("target > 0")
-              .withColumn("high", F.sum("target").over(upto))
-              .withColumn("low", F.col("high") - F.col("target"))
-              .withColumn("blocks", F.ceil(F.col("source_size") / block)))
+              .withColumn("slots", F.col("target") / F.col("length"))
+              .withColumn("high", F.sum("slots").over(upto))
+              .withColumn("low", F.col("high") - F.col("slots"))
+              .withColumn("blocks", F.ceil(F.col("source_size") / F.col("length"))))
+    total = shares.agg(F.max("high")).first()[0] or 0
     # Points and shares meet on coarse cells of the unit interval: an equality join in place of a range join.
     cells = 1 << 10
     point = F.col("id") * GOLDEN
-    slots = (spark.range(-(-total // block)).select("id", ((point - F.floor(point)) * total).alias("point"))
+    slots = (spark.range(math.ceil(total)).select("id", ((point - F.floor(point)) * total).alias("point"))
              .withColumn("cell", F.floor(F.col("point") * cells / max(total, 1))))
     spread = shares.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * cells / max(total, 1)),
                                                             F.floor(F.col("high") * cells / max(total, 1)))))

@@ -172,6 +172,17 @@ def test_mix_meets_targets(docs):
     assert found == by_id(mixing.mix_sources(docs.repartition(2)))
 
 
+def test_small_sources_of_a_large_table_meet_targets(spark):
+    sizes = {"large": 100_000_000, **{f"small {n}": n for n in (2, 10, 50, 200, 1000, 5000)}}
+    rows = [(name, min(size, 100_000), k) for name, size in sizes.items() for k in range(-(-size // 100_000))]
+    docs = spark.createDataFrame(rows, "source string, n int, k int").repartition(8).select(
+        F.xxhash64("source", "k").alias("doc_id"), "source", F.expr("repeat('a ', n)").alias("text"))
+    found = mixing.mix_sources(docs).groupBy("source_size").agg(F.sum("taken"), F.first("target")).collect()
+    assert sorted(size for size, _, _ in found) == sorted(sizes.values())
+    for _, taken, target in found:
+        assert taken == pytest.approx(target, rel=0.01, abs=3)
+
+
 def test_shards_are_even_and_keep_copies(docs, spark):
     rows = [(k, "the same text") for k in range(3000)] + [(k, f"pair {k // 2}") for k in range(3000, 5000)] + [(k, "x" * (k % 700)) for k in range(5000, 6400)]
     found = by_id(sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 8))
