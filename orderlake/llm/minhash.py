@@ -15,10 +15,10 @@ from orderlake.llm.tables import kept, written
 
 #: Two documents meet if all minima of one band agree. At similarity 0.8, 3 links in a million are missed.
 BANDS, ROWS = 32, 5
-#: Low bits kept of each minimum.
+#: Low bits kept of each scrambled minimum.
 BITS = 2
-#: Pairs estimated this far below the threshold are not confirmed on full sets; four standard errors.
-SLACK = 0.15
+#: Pairs estimated this far below the threshold are not confirmed on full sets; over six standard errors.
+SLACK = 0.25
 #: Documents of a bucket that all others are compared with first.
 CENTRES = 3
 #: Shingles hashed at a time.
@@ -71,6 +71,15 @@ def minima(runs: np.ndarray) -> np.ndarray:
     return low
 
 
+def low_bits(low: np.ndarray) -> np.ndarray:
+    """The low bits kept of minima, as 64-bit numbers.
+
+    They are scrambled first: the low bits of the hash functions themselves
+    differ only where those of the shingles do, alike for all functions.
+    """
+    return mixed(low.astype(np.uint64)) & np.uint64((1 << BITS) - 1)
+
+
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (part.slice(k, TOGETHER) for part in batches for k in range(0, len(part), TOGETHER))
 
@@ -86,7 +95,7 @@ def _sketched(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             sizes.append(len(runs))
             sets.append(xxhash.xxh3_128_digest(runs.tobytes()) if len(runs) else None)
             bands.append(mixed((low.reshape(BANDS, ROWS) * BAND_FACTORS).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-            sketches.append(((low & np.uint64((1 << BITS) - 1)).reshape(-1, LANES) << shifts).sum(axis=1).view(np.int64))
+            sketches.append((low_bits(low).reshape(-1, LANES) << shifts).sum(axis=1).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
              pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],

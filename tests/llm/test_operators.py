@@ -69,6 +69,14 @@ def test_bits_estimate_similarity():
     assert abs(((a == b).mean() - 0.25) / 0.75 - 0.8) < 0.15
 
 
+def test_short_near_duplicates_are_all_linked(spark):
+    # Made-up texts of five shingles, and the same without the last word: four of five are shared.
+    texts = [" ".join(f"w{k}x{i}" for i in range(9)) for k in range(3000)]
+    rows = [(2 * k + cut, text.rsplit(" ", cut)[0]) for k, text in enumerate(texts) for cut in (0, 1)]
+    found = by_id(minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [d for d, r in found.items() if r["component_id"] != d - d % 2] == []
+
+
 def test_exact_duplicates_match_a_dictionary(docs):
     for keep, best in (("smallest", min), ("largest", max)):
         found = by_id(exact.exact_duplicates(docs, keep))
