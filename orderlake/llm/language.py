@@ -16,8 +16,10 @@ from orderlake.llm.tables import kept
 BITS = 16
 #: Characters taken at a time, to bound memory on very long texts.
 PIECE = 1 << 19
-#: Training documents at most; above it, a fixed hash of the id picks them.
+#: Training documents at most; above it, a fixed hash of the id picks them in each language.
 MOST_TRAINING = 50_000
+#: Training documents of a language at least, if it has them.
+LEAST_TRAINING = 20
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -56,12 +58,24 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(np.clip(score - score[best], -700, 0)).sum())
 
 
+def training_shares(sizes: dict[str, int], most: int) -> dict[str, float]:
+    """Share of each language's documents to learn from: all of rare languages, equally many of the others."""
+    left = level = most
+    for k, size in enumerate(sorted(sizes.values())):
+        level = max(left // (len(sizes) - k), LEAST_TRAINING)
+        left -= min(size, level)
+    return {lang: min(1.0, level / size) for lang, size in sizes.items()}
+
+
 def fit_languages(docs: DataFrame, most: int = MOST_TRAINING) -> LanguageModel:
     """Learns from ``text`` and non-null ``lang``; ``doc_id`` only picks the rows when there are over ``most``."""
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    total = docs.where("lang IS NOT NULL").count()
-    if total > most:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(most * 1_000_000 // total))
+    sizes = {r["lang"]: r["count"] for r in docs.where("lang IS NOT NULL").groupBy("lang").count().collect()}
+    shares = training_shares(sizes, most)
+    if sum(sizes.values()) > most:
+        limits = docs.sparkSession.createDataFrame([(lang, int(share * (1 << 40))) for lang, share in shares.items()], "lang string, below long")
+        labelled = (labelled.select("doc_id", "lang", "text").join(F.broadcast(limits), "lang")
+                    .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("below")))
     rows = (labelled.select("lang", "text").mapInPandas(_counted, "lang string, bucket int, n long")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(rows["lang"].unique())
@@ -70,7 +84,7 @@ def fit_languages(docs: DataFrame, most: int = MOST_TRAINING) -> LanguageModel:
         own = rows[rows["lang"] == lang]
         grams = own[own["bucket"] >= 0]
         counts[grams["bucket"], k] = grams["n"]
-        documents[k] = own.loc[own["bucket"] < 0, "n"].sum()
+        documents[k] = own.loc[own["bucket"] < 0, "n"].sum() / shares[lang]
     return LanguageModel(languages, counts, documents)
 
 

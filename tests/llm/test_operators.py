@@ -180,6 +180,14 @@ def test_mix_meets_targets(docs):
     assert found == by_id(mixing.mix_sources(docs.repartition(2)))
 
 
+def test_rare_language_of_a_large_table_is_learned(spark):
+    """Made-up languages with letters of their own."""
+    rng = random.Random(6)
+    rows = [(k, "".join(rng.choices("wxyz" if k < 10 else "abcd", k=50)), "rare" if k < 10 else "common") for k in range(10_000)]
+    found = by_id(language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=100))
+    assert {d: r["lang_pred"] for d, r in found.items()} == {d: lang for d, _, lang in rows}
+
+
 def test_small_sources_of_a_large_table_meet_targets(spark):
     sizes = {"large": 100_000_000, **{f"small {n}": n for n in (2, 10, 50, 200, 1000, 5000)}}
     rows = [(name, min(size, 100_000), k) for name, size in sizes.items() for k in range(-(-size // 100_000))]
