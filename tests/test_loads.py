@@ -1,5 +1,6 @@
 """Loads of made-up exports and stream files that once lost or changed values."""
 
+import gzip
 import os
 import time
 
@@ -8,6 +9,7 @@ import pytest
 from orderlake.functions.times import parse_event_time
 from orderlake.operators import events, metrics, quality
 from orderlake.plans.batch_load import load_batch, load_exports
+from orderlake.sources.files import scan_csv_text
 from orderlake.streaming.drain import drain_backlog, load_stream_gated, read_errors
 
 ROW = {"order_id": "1", "customer_id": "c", "name": "n", "item": "i", "category": "k", "amount": "5.00", "city": "Austin",
@@ -88,3 +90,12 @@ def test_the_stream_gate_judges_what_was_sent(spark, scratch, city, amount, pass
     else:
         with pytest.raises(Exception, match="quality gate failed"):
             query.awaitTermination()
+
+
+def test_header_of_an_export_over_2_gb(spark, scratch):
+    part = gzip.compress((b"7," + b"x" * 999_997 + b"\n") * 100, 1)
+    with open(f"{scratch}/large.csv.gz", "wb") as out:
+        out.write(gzip.compress(b"order_id,note\n"))
+        for _ in range(22):
+            out.write(part)
+    assert scan_csv_text(spark, scratch, required=("order_id",)).columns == ["order_id", "note"]
