@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.divergence import compare_sources
 from orderlake.llm.exact import exact_duplicates
 from orderlake.llm.language import identify_languages
 from orderlake.llm.minhash import near_duplicates
@@ -12,6 +13,7 @@ from orderlake.llm.mixing import mix_sources
 from orderlake.llm.neighbours import nearest_vectors
 from orderlake.llm.packing import pack_documents
 from orderlake.llm.passages import drop_repeats
+from orderlake.llm.periodic import periodic_runs
 from orderlake.llm.sharding import shard_documents
 from orderlake.llm.url_rules import judge_urls
 from orderlake.llm.wordpiece import count_pieces
@@ -78,3 +80,21 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def unrepeated_texts(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each text without passages of 50 bytes that an earlier document holds."""
     return drop_repeats(read_table(spark, tables, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and which words make the difference."""
+    return compare_sources(read_table(spark, tables, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each text's longest periodic run of words, with checksums of all its runs and of what is left without repetitions."""
+    found = periodic_runs(docs)
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    order = lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))
+    longest = F.array_max(F.transform("runs", order))
+    lines = F.concat_ws("", F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), lines.alias("lines"), "collapsed").select(
+        "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

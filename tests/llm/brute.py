@@ -85,3 +85,52 @@ def targets(sizes: dict[str | None, int], weights: tuple, most: int) -> dict[str
         if not over:
             return fixed | {s: share * weight[s] for s in free}
         fixed |= {s: most * sizes[s] for s in over}
+
+
+def runs(words: list, least: int) -> list[tuple[int, int, int]]:
+    """(start, length, smallest period) of each maximal run with two periods and ``least`` words."""
+    found = []
+    for q in range(1, len(words) // 2 + 1):
+        i = 0
+        while i + q < len(words):
+            j = i
+            while j + q < len(words) and words[j] == words[j + q]:
+                j += 1
+            size = j - i + q
+            part = words[i:i + size]
+            if size >= max(least, 2 * q) and all(any(part[k] != part[k + p] for k in range(size - p)) for p in range(1, q)):
+                found.append((i, size, q))
+            i = j + 1
+    return sorted(found, key=lambda r: (r[0], r[2]))
+
+
+def source_differences(rows: list[tuple], least: int, listed: int) -> set[tuple]:
+    """(lang, source, part, item, value, rank) for rows of (text, lang, source)."""
+    counts, holding = defaultdict(lambda: defaultdict(int)), defaultdict(int)
+    for text, lang, source in (tuple(x or "" for x in row) for row in rows):
+        terms = [lower(t) for t in re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text)]
+        counts[lang, source]
+        for term in terms:
+            counts[lang, source][term] += 1
+        for term in set(terms):
+            holding[lang, term] += 1
+    found = set()
+
+    def ranked(lang, source, part, values):
+        order = sorted(values.items(), key=lambda v: (-v[1], v[0].encode()))
+        found.update((lang, source, part, item, value, k + 1) for k, (item, value) in enumerate(order) if part == "pair" or k < listed)
+
+    def differ(p, q):
+        return (p - q) * (p - q) // (p + q)
+
+    for lang in {lang for lang, _ in counts}:
+        kept = [t for (of, t), n in holding.items() if of == lang and n >= least]
+        own = {s: c for (of, s), c in counts.items() if of == lang}
+        columns = {s: [c.get(t, 0) for t in kept] for s, c in own.items()}
+        total = [sum(c) for c in zip(*columns.values(), strict=True)]
+        p = {s: [1 + 10**9 * (n + 2) // (sum(c) + 2 * len(kept)) for n in c] for s, c in columns.items()}
+        q = [1 + 10**9 * (n + 2) // (sum(total) + 2 * len(kept)) for n in total]
+        for s in own:
+            ranked(lang, s, "pair", {o: sum(map(differ, p[s], p[o])) for o in own if o != s})
+            ranked(lang, s, "term", {t: differ(a, b) for t, n, a, b in zip(kept, columns[s], p[s], q, strict=True) if n and a > b})
+    return found
