@@ -24,7 +24,7 @@ LISTED = 10
 #: Counts that one task compares, about.
 TOGETHER = 1_000_000
 #: Bytes of text counted before the counts are sent on.
-COUNTED_BYTES = 24 << 20
+COUNTED_BYTES = 10 << 20
 
 #: Lower-cases A to Z and turns every other ASCII character but a to z into a space.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
