@@ -14,6 +14,7 @@ from orderlake.llm.neighbours import nearest_vectors
 from orderlake.llm.packing import pack_documents
 from orderlake.llm.passages import drop_repeats
 from orderlake.llm.periodic import periodic_runs
+from orderlake.llm.scoring import score_documents
 from orderlake.llm.sharding import shard_documents
 from orderlake.llm.url_rules import judge_urls
 from orderlake.llm.wordpiece import count_pieces
@@ -98,3 +99,11 @@ def run_digests(docs: DataFrame) -> DataFrame:
         "doc_id", "n_runs", (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
         F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
         F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each text is by word counts and by a language model; a fifth, chosen by a checksum of the id, is held out of training."""
+    docs = read_table(spark, tables, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    return (score_documents(docs, ~held_out)
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"))
