@@ -1,10 +1,9 @@
 """JSON order objects: splitting delivered text into objects and classifying them.
 
 Delivered stream files hold JSON objects back to back, with or without line
-breaks. Splitting and classification run as JVM regular expressions; the rare
-text that those cannot settle exactly (stray or cut-off text, or nesting deeper
-than the bounded pattern) is scanned token by token with a higher-order
-function, still inside the JVM.
+breaks. Splitting and classification run as JVM regular expressions; objects
+nested deeper than the bounded pattern are scanned token by token with a
+higher-order function, still inside the JVM.
 """
 
 from __future__ import annotations
@@ -29,9 +28,13 @@ def nested_object_pattern(depth: int) -> str:
     return pattern
 
 
-NESTING_DEPTH = 4
+# Deeper objects are split by the token scan.
+NESTING_DEPTH = 32
 OBJECT = nested_object_pattern(NESTING_DEPTH)
 
+# What a body holds at its top level: objects, the rest of the text from a brace that the pattern cannot close, and other text.
+PIECE = OBJECT + r"|\{[\s\S]*+|[^{]++"
+
 _WS = "[" + JSON_SPACE.replace("\t", r"\t").replace("\n", r"\n").replace("\r", r"\r") + "]*"
 
 # Order fields carried by the stream, in event order.
@@ -46,16 +49,31 @@ def non_space_length(c: Column) -> Column:
     return F.length(F.translate(c, JSON_SPACE, ""))
 
 
-def regex_objects(body: str | Column) -> Column:
-    """Top-level objects found by the bounded pattern, in order."""
-    return F.regexp_extract_all(as_column(body), F.lit(OBJECT), 0)
+def _open_braces(text: Column) -> Column:
+    """For text that begins with a brace: 0 if only its last brace closes the first one, below 0 if an earlier one
+    does, above 0 if none does."""
+    braces = F.regexp_replace(text, _STRING + r'|"[\s\S]*+|[^{}"]++', "")
+    return F.aggregate(F.split(F.substring(braces, 2, 2**31 - 1), ""), F.lit(1),
+                       lambda d, c: F.when(c == "", d).when(d <= 0, -1).when(c == "{", d + 1).otherwise(d - 1))
+
 
+def split_objects(body: str | Column) -> Column:
+    """Top-level JSON objects of a text in order, as an array of (record, complete): by brace matching, where braces
+    inside strings do not count. A cut-off last object, and other text up to the next object, are incomplete pieces;
+    white space between pieces is left out. Null text gives null.
 
-def fully_split(body: str | Column, objects: Column) -> Column:
-    """True when the objects cover every non-space character of the body, in
-    which case the regex split is exact."""
-    covered = F.aggregate(objects, F.lit(0), lambda acc, o: acc + non_space_length(o))
-    return non_space_length(as_column(body)) == covered
+    The pattern passes over the text once. Only text that holds an object nested deeper than NESTING_DEPTH goes on to
+    the token scan, from that object on."""
+    found = F.regexp_extract_all(as_column(body), F.lit(PIECE), 0)
+    last = F.try_element_at(found, F.lit(-1))
+    left = last.startswith("{") & ~last.rlike("^" + OBJECT + "$")
+    piece = lambda record, complete: F.struct(record.alias("record"), complete.alias("complete"))
+    trimmed = F.filter(F.transform(found, lambda p: F.ltrim(p, F.lit(JSON_SPACE))), lambda p: p != "")
+    whole = F.transform(trimmed, lambda p: piece(p, p.startswith("{")))
+    before = F.slice(whole, F.lit(1), F.size(whole) - 1)
+    return (F.when(~F.coalesce(left, F.lit(False)), whole)
+            .when(_open_braces(last) <= 0, F.concat(before, scan_pieces(last)))
+            .otherwise(F.concat(before, F.array(piece(last, F.lit(False))))))
 
 
 # Tokens of JSON text, together covering every character: an escape pair, a
@@ -127,54 +145,32 @@ def scan_pieces(text: str | Column) -> Column:
         F.substring(t, p["s"] + 1, p["e"] - p["s"]).alias("record"), p["complete"].alias("complete")))
 
 
-def has_nested_member(data: str | Column) -> Column:
-    """True when a JSON object's top-level members include an object or array."""
-    members = F.try_variant_get(F.try_parse_json(as_column(data)), "$", "map<string,variant>")
-    kind = lambda v: F.schema_of_variant(v)
-    return F.exists(F.map_values(members), lambda v: kind(v).startswith("OBJECT") | kind(v).startswith("ARRAY"))
-
-
-def exact_shape(data: str | Column) -> Column:
-    """'flat', 'nested' or 'unparseable' by a full scan: the text must be one
-    complete object with only white space around it, valid as JSON."""
-    d = as_column(data)
-    pieces = scan_pieces(d)
-    one = (F.size(pieces) == 1) & pieces[0]["complete"] & F.try_parse_json(d).isNotNull()
-    return F.when(~F.coalesce(one, F.lit(False)), F.lit("unparseable")) \
-        .when(has_nested_member(d), F.lit("nested")).otherwise(F.lit("flat"))
-
-
-def payload_shape(data: str | Column) -> Column:
-    """JVM classification of one payload: 'flat' (one complete object without
-    object or array members), 'nested', 'unparseable', or 'undecided' when only
-    the exact scanner can tell (nesting deeper than the pattern, or text after
-    a valid object)."""
-    d = as_column(data)
-    parsed = F.try_parse_json(d).isNotNull()
-    return (
-        F.when(d.rlike("^" + _WS + FLAT_OBJECT + _WS + "$") & parsed, "flat")
-        .when(~parsed | ~d.rlike("^" + _WS + r"\{"), "unparseable")
-        .when(d.rlike("^" + _WS + OBJECT + _WS + "$"), "nested")
-        .otherwise("undecided")
-    )
-
-
-def order_fields(data: str | Column, fields=ORDER_FIELDS) -> list[Column]:
-    """Top-level members of a JSON object as text (numbers as written, JSON null as
-    null, escapes resolved), one column per field name."""
+def shape(data: str | Column) -> Column:
+    """'flat' for one complete object without object or array members, 'nested' for any other complete object, else
+    'unparseable'. White space may surround the object."""
     d = as_column(data)
-    return [member_text(d, F.try_parse_json(d), f).alias(f) for f in fields]
-
-
-def member_text(data: Column, parsed: Column, field: str) -> Column:
-    """One top-level member as text. Parsing would turn 12.50 into 12.5, so a
-    number's text is taken from the payload itself, after the members before it."""
-    value = r"(?:" + _STRING + r'|[^"{}\[\],]++)'
-    before = r"^\s*+\{(?:\s*+" + _STRING + r"\s*+:\s*+" + value + r"\s*+,)*?"
-    number = F.regexp_extract(data, before + r'\s*+"' + field + r'"\s*+:\s*+([-0-9][-+.0-9eE]*+)', 1)
-    text = F.try_variant_get(parsed, f"$.{field}", "string")
-    is_number = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
-    return F.when(is_number & (number != ""), number).otherwise(text)
+    whole = lambda pattern: d.rlike("^" + _WS + pattern + _WS + "$")
+    # The parser takes text after an object; what the patterns leave over is either that or nested too deep for them.
+    one = d.rlike(r"\}" + _WS + "$") & (_open_braces(F.ltrim(d, F.lit(JSON_SPACE))) == 0)
+    return (F.when(F.try_parse_json(d).isNull() | ~d.rlike("^" + _WS + r"\{") | d.isNull(), "unparseable")
+            .when(whole(FLAT_OBJECT), "flat")
+            .when(whole(OBJECT) | one, "nested")
+            .otherwise("unparseable"))
+
+
+# A number that is a member of the outermost object, after all that lies between it and the one before. Members that
+# are objects or arrays are passed over whole.
+_INNER = r'[{\[](?:[^{}\[\]"]++|' + _STRING + r")*+[}\]]"
+for _ in range(NESTING_DEPTH - 1):
+    _INNER = r'[{\[](?:[^{}\[\]"]++|' + _STRING + "|" + _INNER + r")*+[}\]]"
+_NUMBER_MEMBER = (r'\G((?:^\s*+\{)?+(?:[^-0-9"{\[]++|' + _STRING + "|" + _INNER + r")*+)(-?[0-9][-+.0-9eE]*+)")
+
+
+def members(data: str | Column, fields: tuple[str, ...] = ORDER_FIELDS) -> Column:
+    """Top-level members of a JSON object as a struct of text: escapes resolved, JSON null as null. Numbers are put in
+    quotes before parsing, which would turn 12.50 into 12.5."""
+    quoted = F.regexp_replace(as_column(data), _NUMBER_MEMBER, '$1"$2"')
+    return F.from_json(quoted, ", ".join(f"`{f}` string" for f in fields))
 
 
 def order_id_is_text(data: str | Column) -> Column:

@@ -1,9 +1,7 @@
 """Order events on the stream: encoding, decoding, splitting and error routing.
 
-Payloads are classified by JVM regular expressions and Spark's JSON parser.
-The few payloads that those cannot settle exactly (text after a valid object,
-nesting deeper than the bounded pattern, cut-off bodies) are scanned token by
-token with a higher-order function; nothing leaves the JVM.
+Payloads are classified by JVM regular expressions and Spark's JSON parser;
+nothing leaves the JVM.
 """
 
 from __future__ import annotations
@@ -13,17 +11,12 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.json import (
     ORDER_FIELDS,
-    exact_shape,
-    fully_split,
-    member_text,
-    order_fields,
+    members,
     order_id_is_text,
-    payload_shape,
-    regex_objects,
-    scan_pieces,
+    shape,
+    split_objects,
 )
 from orderlake.functions.numbers import parse_amount
-from orderlake.functions.text import as_column
 
 # Reasons a record is set aside, in the order they are tested.
 UNPARSEABLE = "unparseable"
@@ -31,13 +24,6 @@ NESTED = "nested"
 NO_ORDER_ID = "no_order_id"
 
 
-def shape(data: str | Column) -> Column:
-    """'flat', 'nested' or 'unparseable' for each payload, exactly."""
-    d = as_column(data)
-    fast = payload_shape(d)
-    return F.when(fast == "undecided", exact_shape(d)).otherwise(fast)
-
-
 def error_reason(data: str | Column, shape_col: Column | None = None) -> Column:
     """Why a payload cannot become an order, or null when it can: not one
     complete JSON object, a member that is an object or array, or no non-empty
@@ -62,9 +48,10 @@ def route_errors(df: DataFrame, data: str = "data") -> tuple[DataFrame, DataFram
     return good, bad
 
 
-def order_text_fields(data: str | Column, fields=ORDER_FIELDS) -> list[Column]:
-    """Top-level members as text (numbers as text, JSON null as null)."""
-    return order_fields(data, fields)
+def order_members(df: DataFrame, data: str = "data", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The order fields of each payload as text columns, beside the columns to
+    keep. Each payload is parsed once."""
+    return df.select(*keep, members(data).alias("_members")).select(*keep, "_members.*")
 
 
 def decode_events(df: DataFrame, data: str = "data", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -72,21 +59,15 @@ def decode_events(df: DataFrame, data: str = "data", keep: tuple[str, ...] = ())
     is one complete JSON object; for others every field is null. Text fields are
     the top-level members as sent; amount is a double from a number or numeric
     text, else null."""
-    # Shape and parse once, in their own projection; every field then reads the
-    # parsed value (null when the payload is not one object).
-    decoded = shape(data).isin("flat", "nested")
-    shaped = (df.select(*keep, decoded.alias("decoded"), F.col(data).alias("_data"))
-              .select(*keep, "decoded", "_data", F.when(F.col("decoded"), F.try_parse_json("_data")).alias("_v")))
-    fields = {f: member_text(F.col("_data"), F.col("_v"), f) for f in ORDER_FIELDS}
-    fields["amount"] = parse_amount(fields["amount"])
-    return shaped.select(*keep, "decoded", *[c.alias(k) for k, c in fields.items()])
+    decoded = df.select(*keep, shape(data).isin("flat", "nested").alias("decoded"), F.col(data).alias("_data"))
+    objects = decoded.withColumn("_data", F.when(F.col("decoded"), F.col("_data")))
+    return order_members(objects, "_data", (*keep, "decoded")).withColumn("amount", parse_amount("amount"))
 
 
 def good_orders(df: DataFrame, data: str = "data", keep: tuple[str, ...] = ()) -> DataFrame:
     """Records that can become orders (flat object with a non-empty order_id
     string), with their members as text columns."""
-    return (df.where((shape(data) == "flat") & order_id_is_text(data))
-            .select(*keep, *order_text_fields(data)))
+    return order_members(df.where((shape(data) == "flat") & order_id_is_text(data)), data, keep)
 
 
 def encode_events(df: DataFrame, key: str = "category", fields=ORDER_FIELDS) -> DataFrame:
@@ -104,12 +85,7 @@ def split_bodies(df: DataFrame, body: str = "body", keep: tuple[str, ...] = ("ob
     """One row per top-level JSON object of each delivered body, with its
     1-based ordinal, exact text and complete=true; leftover text (a cut-off
     object or stray text) gives a row with complete=false. Empty bodies give no
-    rows. Bodies the bounded regular expression splits exactly skip the token
-scan."""
-    objects = regex_objects(body)
-    exact = fully_split(body, objects)
-    fast = F.transform(objects, lambda o: F.struct(o.alias("record"), F.lit(True).alias("complete")))
-    pieces = F.when(exact, fast).otherwise(scan_pieces(body))
-    return (df.select(*keep, F.posexplode(pieces).alias("pos", "piece"))
+    rows."""
+    return (df.select(*keep, F.posexplode(split_objects(body)).alias("pos", "piece"))
             .select(*keep, (F.col("pos") + 1).cast("int").alias("ordinal"),
                     F.col("piece.record").alias("record"), F.col("piece.complete").alias("complete")))

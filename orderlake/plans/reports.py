@@ -233,7 +233,7 @@ def stream_rule_report(spark: SparkSession, root: str) -> DataFrame:
     """The gate's three rules on decoded stream orders; an empty order_id
     counts as missing."""
     stream = _stream(spark, root)
-    flat = stream.where(events.shape("data") == "flat").select(*events.order_text_fields("data"))
+    flat = events.order_members(stream.where(events.shape("data") == "flat"))
     flat = flat.withColumn("order_id", F.when(F.col("order_id") != "", F.col("order_id")))
     rules = [quality.expect_not_null("order_id", tokens_as_null=False),
              quality.expect_between("amount", tokens_as_null=False),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.functions.json import ORDER_FIELDS, non_space_length
+from orderlake.functions.json import non_space_length
 from orderlake.operators import events, quality
 from orderlake.operators.cleaning import clean_orders
 from orderlake.schema import STREAM_TAG, conform
@@ -53,8 +53,7 @@ def orders_from_records(good: DataFrame, tag: str = STREAM_TAG, at: dt.datetime
                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Good JSON order records to clean rows: members as text, amount as double,
     city title-cased, event time parsed to UTC, load time and lineage tag."""
-    text = good.select(*keep, *events.order_text_fields("record", ORDER_FIELDS))
-    return clean_orders(text, tag, at, parse_time=True)
+    return clean_orders(events.order_members(good, "record", keep), tag, at, parse_time=True)
 
 
 def classified_pieces(bodies: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -106,7 +105,7 @@ def _write_batch(bodies: DataFrame, batch_id: int, stream_name: str, clean_path:
     try:
         if rules is not None:
             # The gate judges the text as sent: cleaning would turn NY into Ny, and a bad amount into a null that passes.
-            sent = pieces.where(F.col("reason").isNull()).select(*events.order_text_fields("record", ORDER_FIELDS))
+            sent = events.order_members(pieces.where(F.col("reason").isNull()), "record")
             report = quality.validate(sent, rules)
             report = report.withColumns({"load_id": F.lit(load_id), "checked_at": F.current_timestamp()})
             rows = report.collect()

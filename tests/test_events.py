@@ -4,6 +4,7 @@ generated bodies. All bodies and payloads are made up for the tests."""
 
 import json
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -67,6 +68,8 @@ def order(rng, i):
 
 def body(rng, k):
     parts = [order(rng, k * 100 + j) for j in range(rng.randint(0, 6))]
+    if k % 40 == 0:
+        parts.insert(rng.randint(0, len(parts)), '{"deep": ' * 40 + '"}"' + "}" * 40)
     sep = rng.choice(["", "\n", " \n "])
     text = sep.join(parts)
     roll = rng.random()
@@ -92,7 +95,8 @@ def test_split_matches_brute_force(spark):
 
 
 def test_shape_matches_json_module(spark):
-    payloads = ['{"order_id": "a"}', ' {"a": 1} ', "{}", '{"a": {"b": 1}}', '{"a": [1]}',
+    deep = '{"a": ' * 40 + "1" + "}" * 40
+    payloads = [deep, deep + deep, deep + " x", deep[:-1], deep + " \n", '{"order_id": "a"}', ' {"a": 1} ', "{}", '{"a": {"b": 1}}', '{"a": [1]}',
                 '{"a": {"b": {"c": {"d": {"e": {"f": 1}}}}}}', '{"a": 1} x', '{"a": 1}{"b": 2}',
                 '{"a": "}"}', '{"a": 1', "", "null", "[1]", "12", '"text"', '{"a": "\\u0041"}',
                 '{"order_id": "x", "amount": "12.5"}', None]
@@ -129,6 +133,27 @@ def test_error_reasons(spark):
     assert reasons == {p: why for p, why in payloads.items() if why is not None}
 
 
+def test_members_are_text_as_sent(spark):
+    many = "{" + ", ".join(f'"extra{k}": {k}' for k in range(20_000)) + ', "amount": 12.50, "item": 7}'
+    sent = {many: ("12.50", "7", None), '{"name": {"x": [1.5, {"y": "}"}]}, "amount": 10.0, "item": 1e2}': ("10.0", "1e2", '{"x":[1.5,{"y":"}"}]}'),
+            '{"amo\\u0075nt": -0.50, "item": "3.10 \\"4\\": 5", "name": null}': ("-0.50", '3.10 "4": 5', None),
+            ' {"name":true,"item":"","amount":1E-2}': ("1E-2", "", "true")}
+    df = spark.createDataFrame([(data,) for data in sent], "data string")
+    for r in events.order_members(df, "data", ("data",)).collect():
+        assert (r["amount"], r["item"], r["name"]) == sent[r["data"]]
+
+
+def test_cut_off_file_takes_no_longer(spark):
+    text = "".join(order(random.Random(3), k) for k in range(8000))
+    def seconds(body):
+        df = spark.createDataFrame([("k", body)], "object_key string, body string")
+        start = time.perf_counter()
+        assert events.split_bodies(df, "body").count() == 8000
+        return time.perf_counter() - start
+    seconds(text)
+    assert seconds(text[:-5]) < 5 * seconds(text) + 2
+
+
 def test_decode_and_encode_round_trip(spark):
     rows = [("u-1", "CUST-1", "Ann", "Taco", "Mexican", 12.5, "Miami", "card", None, "ST0001", "Brand"),
             ("u-2", None, 'Quote "q" {x}', "Pho", "Asian", None, None, None, None, None, None)]
