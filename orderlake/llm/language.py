@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,6 @@ MOST_TRAINING = 50_000
 #: Training documents of a language at least, if it has them.
 LEAST_TRAINING = 20
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -46,7 +44,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str | None, float]:
         """The likeliest language and its posterior probability; (und, 0) for a text without letters."""
-        if not text or not LETTER.search(text):
+        if not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
         if not self.languages:
             return None, 0.0
@@ -113,7 +111,8 @@ def identify_languages(docs: DataFrame, training: Column | None = None, most: in
 
     lang_pred is a learned language, ``und`` when the text is null or has no
     letter, and null when no row is labelled. score is from 0 to 1. Columns of
-    ``docs`` with the new names are replaced.
+    ``docs`` with the new names are replaced. Repeated rows stay, and an empty
+    table gives an empty one.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit_languages(docs if training is None else docs.where(training), most))
 

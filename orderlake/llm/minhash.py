@@ -19,8 +19,6 @@ BANDS, ROWS = 32, 5
 BITS = 2
 #: Pairs estimated this far below the threshold are not confirmed on full sets; over six standard errors.
 SLACK = 0.25
-#: Documents of a bucket that all others are compared with first.
-CENTRES = 3
 #: Shingles hashed at a time.
 PIECE = 4096
 #: Distinct words whose hashes a task remembers.
@@ -131,28 +129,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shingle.
 
     One document stands for all with the same set. The others of a band's bucket
-    are compared with CENTRES of them first. Where that leaves a bucket with
-    several groups, the documents outside its main group are compared with those
+    are compared with its smallest id first, which most buckets of a large group
+    have in common. Where that leaves a bucket with several groups, the documents outside its main group are compared with those
     of all other groups, so no link between groups is lost and pairs inside a
     large group are never listed. Estimates from packed low bits sort out
     chance candidates; each link is confirmed on the full sets.
 
     Returns doc_id, n_shingles, component_id (smallest doc_id reachable over
-    links) and kept (it is the document's own), one row per input row.
+    links) and kept (it is the document's own), one row per input row. An empty
+    table gives no rows. Rows with one doc_id count as one document.
     """
     sketched = written(docs.select("doc_id", "text").mapInArrow(
         lambda batches: _sketched(batches, words), "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"), "sketches")
     sets = written(sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first")), "sets")
     firsts = sketched.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     entries = firsts.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
-    shared = entries.groupBy("band").agg(
-        F.array_distinct(F.array(F.min("id"), *[F.min_by("id", F.xxhash64("id", F.lit(k))) for k in range(1, CENTRES)])).alias("centres"),
-        F.count("*").alias("n")).where("n > 1")
+    shared = entries.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
     entries = written(entries.join(shared, "band"), "entries")
     sketches = firsts.select(F.col("doc_id").alias("id"), "sketch", "bands")
 
-    stars = (entries.select("id", F.explode("centres").alias("centre")).where("id != centre")
-             .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct())
+    stars = entries.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     sketch_of = {side: sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"{side}_sketch")) for side in "ab"}
     likely = similarity(F.col("a_sketch"), F.col("b_sketch")) >= percent / 100 - SLACK
     pairs = written(stars.join(sketch_of["a"], "a").join(sketch_of["b"], "b").where(likely).select("a", "b"), "pairs")
@@ -167,7 +163,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .withColumn("part", F.coalesce("component", "id")))
     main = (left.groupBy("band", "part").count().groupBy("band")
             .agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    left = written(left.join(main, "band").where(~F.array_contains("centres", F.col("id"))).join(sketches, "id")
+    left = written(left.join(main, "band").where("id != centre").join(sketches, "id")
                    .select("band", "id", "part", "sketch", F.slice("bands", F.lit(1), (F.array_position("bands", F.col("band")) - 1).cast("int")).alias("earlier"), (F.col("part") != F.col("main")).alias("outside")), "left")
     one, two = ([F.col(c).alias(f"{side}_{c}" if c != "id" else side) for c in left.columns] for side in "ab")
     # A pair that shares several bands is looked at in the first of them.

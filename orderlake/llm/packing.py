@@ -17,6 +17,8 @@ from orderlake.llm.tables import kept, running_totals, written
 LENGTH = 4096
 #: Lengths are rounded up to a multiple of this in the linear program.
 STEP = 16
+#: Rests of one length are packed in bundles that are as small as they can be without rounding adding more than this share.
+WASTE = 0.02
 #: Ends every document.
 END_ID = 2
 #: Column generation stops within this share of the optimum.
@@ -97,38 +99,63 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     worker keeps the ids of about ``remembered`` words, some 200 bytes each;
     fewer cost time, not results. Each document
     ends with the id END_ID. Full sequences are cut off first. The rests, one for each
-    document, are packed whole: a linear program over the histogram of their
-    lengths finds patterns that fill a sequence, and the k-th document of a
-    length goes where the patterns place the k-th piece of that length.
+    document, are packed whole, short ones of one length in bundles: a linear
+    program over the histogram of their lengths finds patterns that fill a
+    sequence, and the k-th document of a length goes where the patterns place the
+    k-th piece of that length.
 
-    Only the histogram, of at most length / STEP numbers, reaches the driver.
+    Only the histogram, of at most ``length`` numbers, reaches the driver.
 
     Returns one row per piece: doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id and offset. An empty table gives none.
     """
     spark = docs.sparkSession
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = written(token_pieces(docs, path, length, remembered).withColumn("size", F.ceil(F.col("length") / STEP).cast("int")), "pieces")
+    pieces = written(token_pieces(docs, path, length, remembered), "pieces")
     rests = pieces.where(F.col("length") < length)
-    histogram = dict(rests.groupBy("size").count().collect())
-    plan = cut_patterns(histogram, length // STEP)
-    spans, first, used = [], 0, dict.fromkeys(histogram, 0)
-    for pattern, times in plan:
-        for size, copies in pattern.items():
-            spans.append((size, used[size], used[size] + copies * times, copies, first))
-            used[size] += copies * times
-        first += times
-    places = spark.createDataFrame(spans, "size int, low long, high long, copies int, first long")
-    placed = (running_totals(rests, ["size"], ["doc_id", "ids_crc32"], {"rank": F.lit(1)})
-              .join(F.broadcast(places), "size").where("rank >= low AND rank < high")
-              .withColumn("sequence_id", F.col("first") + F.floor((F.col("rank") - F.col("low")) / F.col("copies"))))
-    inside = Window.partitionBy("sequence_id").orderBy("size", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    spans, first = rest_places(dict(rests.groupBy("length").count().collect()), length)
+    places = spark.createDataFrame(spans, "length long, low long, high long, together long, before long, copies long, first long")
+    piece = F.floor((F.col("rank") - F.col("low")) / F.col("together")) + F.col("before")
+    placed = (running_totals(rests, ["length"], ["doc_id", "ids_crc32"], {"rank": F.lit(1)})
+              .join(F.broadcast(places), "length").where("rank >= low AND rank < high")
+              .withColumn("sequence_id", F.col("first") + F.floor(piece / F.col("copies"))))
+    inside = Window.partitionBy("sequence_id").orderBy("length", "rank").rowsBetween(Window.unboundedPreceding, -1)
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id"]
     whole = running_totals(pieces.where(F.col("length") == length).withColumn("all", F.lit(0)), ["all"], ["doc_id", "start"], {"rank": F.lit(1)})
     return (placed.select(*columns, F.coalesce(F.sum("length").over(inside), F.lit(0)).alias("offset"))
             .unionByName(whole.withColumns({"sequence_id": F.col("rank") + first, "offset": F.lit(0).cast("long")}).select(*columns, "offset")))
 
 
+def rest_places(counts: dict[int, int], length: int) -> tuple[list[tuple], int]:
+    """Places for ``counts`` rests of each length, and how many sequences they take.
+
+    Rests of a length with ranks from low to high come ``together`` at a time as one
+    piece. Each sequence, from ``first`` on, takes ``copies`` such pieces; ``before`` of
+    them come from elsewhere.
+    """
+    pieces: dict[int, list[tuple]] = {}
+    for size, n in sorted(counts.items()):
+        most = min(STEP, length // size)
+        together = next((k for k in range(1, most) if -k * size % STEP <= WASTE * k * size), most)
+        whole = n // together
+        for docs, times, low in ((together, whole, 0), (n - whole * together, 1, whole * together)):
+            if docs and times:
+                pieces.setdefault(-(-docs * size // STEP), []).append((size, low, docs, times))
+    spans, first = [], 0
+    for pattern, times in cut_patterns({steps: sum(p[3] for p in own) for steps, own in pieces.items()}, length // STEP):
+        for steps, copies in pattern.items():
+            before = 0
+            while before < copies * times:
+                size, low, docs, left = pieces[steps].pop()
+                taken = min(left, copies * times - before)
+                spans.append((size, low, low + taken * docs, docs, before, copies, first))
+                before += taken
+                if taken < left:
+                    pieces[steps].append((size, low + taken * docs, docs, left - taken))
+        first += times
+    return spans, first
+
+
 def cut_patterns(demand: dict[int, int], room: int) -> list[tuple[dict[int, int], int]]:
     """Patterns of sizes that fit into ``room``, with how often to use each, covering ``demand`` exactly.
 

@@ -82,7 +82,8 @@ def drop_repeats(docs: DataFrame, depth: int = 50) -> DataFrame:
     so a passage that a third of all documents share is sent once per batch.
 
     Returns doc_id, n_bytes, n_removed, n_spans (removed runs) and kept_sha256,
-    one row per input row.
+    one row per input row. An empty table gives no rows. Ids must be unique:
+    rows that share one are taken for the same document, with the same text.
     """
     texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("raw"))
     groups = 1 + (texts.agg(F.sum(F.octet_length("raw"))).first()[0] or 0) // GROUP_BYTES
@@ -151,7 +152,10 @@ def _leading(batches: Iterator[pa.RecordBatch], depth: int, groups: int) -> Iter
             # In text order, documents and places compress well.
             at = np.flatnonzero(chosen)
             at = at[np.argsort(order[at])]
-            for part, own in _parts(keys[at], groups):
+            if not len(at):
+                continue
+            # Settled places need no comparison. They go where their batch's first document puts them, not to their digit's group.
+            for part, own in [(int(docs[at[0]]) % groups, np.arange(len(at)))] if known else _parts(keys[at], groups):
                 own = at[own]
                 marks = np.where(settled[own] & (not known), -1, places[own]).astype(np.int32)
                 rows.append((part, docs[own].tobytes(), b"" if known else (keys[own] >> 32).astype("i4").tobytes(), marks.tobytes(), known))

@@ -65,7 +65,7 @@ def test_near_duplicates_match_all_pairs(docs, words):
 def test_bits_estimate_similarity():
     rng = np.random.default_rng(1)
     shared, own = rng.integers(0, 1 << 63, 800, np.uint64), rng.integers(0, 1 << 63, (2, 100), np.uint64)
-    a, b = (minhash.minima(np.concatenate([shared, x])) & 3 for x in own)
+    a, b = (minhash.low_bits(minhash.minima(np.concatenate([shared, x]))) for x in own)
     assert abs(((a == b).mean() - 0.25) / 0.75 - 0.8) < 0.15
 
 
@@ -96,6 +96,21 @@ def test_repeats_match_all_windows(docs, depth):
     assert {d: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for d, r in found.items()} == brute.without_repeats(TEXTS, depth)
 
 
+def test_texts_without_shared_passages_stay_whole(spark):
+    texts = {k: f"made-up sentence number {k} has {'very ' * k}little in common with other ones {k * 7919}" for k in range(1, 9)}
+    for rows in (texts, {1: texts[1]}, {1: texts[8], 2: texts[8]}, {1: "short", 2: None}):
+        for parts in (1, 2):
+            found = by_id(passages.drop_repeats(spark.createDataFrame(list(rows.items()), "doc_id long, text string").repartition(parts)))
+            assert {d: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for d, r in found.items()} == brute.without_repeats(rows, 50)
+
+
+@pytest.mark.parametrize("words", [0, 2, 19, 130])
+def test_equal_texts_fill_their_sequences(spark, words):
+    docs = spark.range(20_000 if words < 100 else 3000).select(F.col("id").alias("doc_id"), F.lit("a " * words).alias("text"))
+    total, last = packing.pack_documents(docs, TOKENIZER).agg(F.sum("length"), F.max("sequence_id")).first()
+    assert total > 0.95 * 4096 * last
+
+
 def test_pieces_are_cut_without_loss(docs):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(docs, TOKENIZER).collect():
@@ -155,7 +170,7 @@ def test_language_of_held_out_texts(spark):
     rng = random.Random(5)
     letters = {"one": "aaabbcde", "two": "aabccdee", "three": "abcddeee"}
     rows = [(k, "".join(rng.choices(letters[lang] + " ", k=200)), lang) for k in range(300) for lang in [rng.choice([*letters])]]
-    odd = [(1000, None, "one"), (1001, "12 !", "two"), (1002, "aaabb aabba", None)]
+    odd = [(1000, None, "one"), (1001, "12 ! ½ ² ①", "two"), (1002, "aaabb aabba", None)]
     found = by_id(language.identify_languages(spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string"), F.col("doc_id") % 3 != 1))
     held = [(found[k]["lang_pred"], lang) for k, _, lang in rows if k % 3 == 1]
     assert sum(a == b for a, b in held) >= 0.9 * len(held)
