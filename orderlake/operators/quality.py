@@ -34,18 +34,21 @@ BETWEEN = "expect_column_values_to_be_between"
 IN_SET = "expect_column_values_to_be_in_set"
 POSITIVE = "expect_column_values_to_be_positive"
 ISO_8601 = "expect_column_values_to_match_iso8601"
+EXISTS = "expect_column_to_exist"
 
 REPORT_COLUMNS = ("rule", "column_name", "element_count", "missing_count", "unexpected_count", "success")
 
 
 class QualityGateError(RuntimeError):
-    """Raised when a load fails its quality gate; carries the rule report rows and offending values."""
+    """Raised when a load fails its quality gate; carries the rule report rows, the most frequent offending values, and
+    the path of a table with all of them."""
 
-    def __init__(self, report: list[dict], values: list[dict] | None = None):
-        self.report, self.values = report, values or []
+    def __init__(self, report: list[dict], values: list[dict] | None = None, detail_path: str | None = None):
+        self.report, self.values, self.detail_path = report, values or [], detail_path
         failed = sorted({r["rule"] + " on " + r["column_name"] for r in report if not r["success"]})
         shown = "".join(f"; {v['column_name']} {v['value']!r} in {v['unexpected_rows']} rows" for v in self.values)
-        super().__init__("quality gate failed: " + "; ".join(failed) + shown)
+        where = f"; all offending values are in {detail_path}" if detail_path else ""
+        super().__init__("quality gate failed: " + "; ".join(failed) + shown + where)
 
 
 @dataclass(frozen=True)
@@ -115,6 +118,11 @@ def expect_iso8601(column: str = "timestamp") -> Rule:
     return Rule(ISO_8601, column, lambda v: ~is_iso_8601(v), tokens_as_null=False)
 
 
+def expect_no_lacking(column: str) -> Rule:
+    """The column names what a file's header lacks; any name is unexpected."""
+    return Rule(EXISTS, column, lambda v: F.lit(True), tokens_as_null=False)
+
+
 def default_suite() -> list[Rule]:
     """The batch gate's three rules: order id present, amount in range, city accepted."""
     return [expect_not_null("order_id"), expect_between("amount"), expect_in_set("city")]
@@ -213,11 +221,14 @@ def unexpected_counts(df: DataFrame, rules: Sequence[Rule] | None = None, by: Se
 
 
 def unexpected_values(df: DataFrame, rules: Sequence[Rule] | None = None, n: int = 20) -> DataFrame:
-    """Failure detail in short: per rule, its n most frequent unexpected values
-    (ties by value, null first), with their row counts and rank from 1. The top n
-    is cut with a row_number filter that Spark applies per partition before the
-    final sort."""
-    counted = unexpected_counts(df, rules)
+    """Failure detail in short: the most frequent unexpected values of each rule."""
+    return most_frequent(unexpected_counts(df, rules), n)
+
+
+def most_frequent(counted: DataFrame, n: int = 20) -> DataFrame:
+    """Of counted unexpected values, the n most frequent per rule (ties by value,
+    null first), with their rank from 1. The top n is cut with a row_number filter
+    that Spark applies per partition before the final sort."""
     order = Window.partitionBy("rule", "column_name").orderBy(
         F.desc("unexpected_rows"), F.asc_nulls_first("value"))
     return (counted.withColumn("rank", F.row_number().over(order))

@@ -257,6 +257,12 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.late_arrivals(_stream(spark, root))
 
 
+def late_event_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of orders that come after the live per-minute count has closed
+    their minute: the clean table has them and the live view does not."""
+    return monitoring.late_revenue(_stream(spark, root))
+
+
 def raw_object_size_report(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.raw_object_sizes(read_table(spark, root, "raw_objects"))
 
