@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm import attention, scoring
+from orderlake.llm import attention, queries, scoring
+from tests.conftest import data_dir
 from tests.llm import brute
 
 #: Made-up texts with odd characters and white space.
@@ -61,7 +62,8 @@ def test_no_token_sees_later_ones_or_other_texts():
     changed[200] = stream[200] % 63 + 1
     after = attention.log_probabilities(weights, changed, starts)
     differ = np.flatnonzero(np.abs(before - after) > 1e-6)
-    assert differ.min() == 200 and differ.max() < 300 and differ.max() > 232
+    # A window begins at 200, since its document begins at 40; the next one has it as context.
+    assert (200 - 40) % attention.WINDOW == 0 and differ.tolist() == list(range(200, 200 + 2 * attention.WINDOW))
     alone = attention.log_probabilities(weights, stream[40:300], np.array([0, 260]))
     assert np.allclose(alone, before[40:300], atol=1e-5)
 
@@ -84,3 +86,25 @@ def test_empty_table_and_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     found = {r["doc_id"]: r for r in scoring.score_documents(docs, F.lit(False)).collect()}
     assert found[1]["base_score"] == 0 and found[1]["train_tokens"] == 0 and found[1]["score"] < found[2]["score"] < 0
+
+
+def test_held_out_documents_are_likelier_than_by_word_counts(spark):
+    """Some ten thousand documents are enough to learn from; of far fewer, too many words are new."""
+    found = queries.document_scores(spark, data_dir("sf0.1")).where("held_out")
+    score, base = found.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > base
+
+
+def test_words_of_the_same_classes_share_a_spelling():
+    counts = np.random.default_rng(3).integers(0, 50, (200, scoring.FOLLOWERS))
+    opens = np.arange(200) % 2 == 0
+    opens[-1] = False
+    model = scoring.LanguageModel(counts, opens)
+    assert model.classes[-1] == 0 and not set(model.classes[opens]) & set(model.classes[~opens])
+    pieces = np.random.default_rng(5).integers(0, 199, 3000)
+    sizes = np.tile([1, 2, 3], 500)
+    hashes, likely = model.spellings(pieces, sizes)
+    words = np.split(pieces, np.cumsum(sizes)[:-1])
+    spelled = [tuple(model.classes[w]) for w in words]
+    assert len(set(zip(spelled, hashes.tolist(), strict=True))) == len(set(spelled)) == len(set(hashes.tolist()))
+    assert np.allclose(likely, [model.inside[w].sum() for w in words], atol=1e-4)
