@@ -180,3 +180,25 @@ def order_id_is_text(data: str | Column) -> Column:
         (F.schema_of_variant(v) == "STRING") & (F.variant_get(v, "$", "string") != ""),
         F.lit(False),
     )
+
+
+# Strict JSON: the parser's extensions are off.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def typed_members(data: str | Column) -> Column:
+    """Top-level members of a text that is one complete JSON object, as an array of (field, json_type) with escapes
+    resolved; null for any other text. The type is string, number, boolean, object, array or null. Of a name that
+    comes twice, the last member counts."""
+    d = as_column(data)
+    one = (d.rlike("^" + _WS + r"\{") & d.rlike(r"\}" + _WS + "$")
+           & (_open_braces(F.ltrim(d, F.lit(JSON_SPACE))) == 0))
+    found = F.map_entries(F.from_json(F.when(one, d), "map<string, variant>", _STRICT))
+    names = F.transform(found, lambda m: m["key"])
+    last = F.filter(found, lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"]))
+    kind = lambda v: F.lower(F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0))
+    return F.transform(
+        F.when(F.size(F.array_distinct(names)) == F.size(names), found).otherwise(last),
+        lambda m: F.struct(m["key"].alias("field"), F.when(m["value"].isNull() | (kind(m["value"]) == "void"), "null")
+                           .when(kind(m["value"]).isin("string", "boolean", "object", "array"), kind(m["value"]))
+                           .otherwise("number").alias("json_type")))

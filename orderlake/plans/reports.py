@@ -263,6 +263,12 @@ def late_event_revenue(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.late_revenue(_stream(spark, root))
 
 
+def event_field_report(spark: SparkSession, root: str) -> DataFrame:
+    """Which fields stream orders carry, with which JSON types and between which
+    arrivals, to catch a drifting type before it reaches the clean table."""
+    return monitoring.field_types(_stream(spark, root))
+
+
 def raw_object_size_report(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.raw_object_sizes(read_table(spark, root, "raw_objects"))
 
