@@ -38,8 +38,10 @@ def rebuild_table(spark: SparkSession, exports: str, raw: str, root: str, name:
         day = F.regexp_extract("object_key", r"year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/", 0)
         landed = F.when(day == "", "undated").otherwise(F.regexp_replace(day, "[^0-9]", ""))
         orders = orders.withColumn("load_id", F.concat(F.lit("stream-"), landed))
-        write_loads(conform(orders, keep_extra=False), f"{folder}/clean")
-        bad.select("object_key", "ordinal", "record", "reason").withColumn("input_source", F.lit(STREAM_TAG)).write.parquet(f"{folder}/errors")
+        # Landed files are small and each task reads files of many days: gathered by load first, a load gets few files.
+        write_loads(conform(orders, keep_extra=False).hint("rebalance", "load_id"), f"{folder}/clean")
+        errors = bad.select("object_key", "ordinal", "record", "reason").withColumn("input_source", F.lit(STREAM_TAG))
+        errors.hint("rebalance").write.parquet(f"{folder}/errors")
     finally:
         pieces.unpersist()
     return publish(spark, name, f"{folder}/clean", ("input_source", "load_id"))
