@@ -12,8 +12,6 @@ WINDOW = 16
 CLASSES, WIDTH = 64, 8
 #: Windows taken together.
 TOGETHER = 64
-#: In training, one in this many positions of a window is predicted, another one in each window; all are read.
-PREDICTED = 4
 
 SHAPES = {"query": (CLASSES, WIDTH), "key": (CLASSES, WIDTH), "value": (CLASSES, WIDTH), "distance": (2 * WINDOW,),
           "out": (WIDTH, CLASSES), "pair": (CLASSES, CLASSES)}
@@ -71,13 +69,13 @@ def _batches(stream: np.ndarray, at: np.ndarray, fresh: np.ndarray) -> Iterator[
 class Pass:
     """The model's answers for some windows, with what is needed to learn from them."""
 
-    def __init__(self, own: dict[str, np.ndarray], near: np.ndarray, fresh: np.ndarray, asked: slice):
-        self.own, self.near, self.asking, self.back = own, near, near[:, WINDOW:][:, asked], _BACK[asked]
+    def __init__(self, own: dict[str, np.ndarray], near: np.ndarray, fresh: np.ndarray):
+        self.own, self.near, self.asking = own, near, near[:, WINDOW:]
         # Keys, values and a one, which makes the last column of the weighted sum the total weight.
         read = np.hstack([own["key"], own["value"], _ONES]).take(near, axis=0)
         self.q, self.k, self.v = own["query"].take(self.asking, axis=0), read[..., :WIDTH], read[..., WIDTH:]
         self.weight = grown(self.q @ self.k.transpose(0, 2, 1))
-        self.weight *= np.where(self.back >= 0, grown(own["distance"])[np.abs(self.back)], np.float32(0))
+        self.weight *= np.where(_BACK >= 0, grown(own["distance"])[np.abs(_BACK)], np.float32(0))
         self.weight[fresh, :, :WINDOW] = 0
         found = self.weight @ self.v
         self.total = found[..., WIDTH:] + np.float32(1e-9)
@@ -105,7 +103,7 @@ class Pass:
         both = near.T @ heard.reshape(-1, 2 * WIDTH)
         to["key"][:], to["value"][:] = both[:, :WIDTH], both[:, WIDTH:]
         to["query"][:] = asking.T @ (slope @ self.k).reshape(-1, WIDTH)
-        to["distance"][:] = np.bincount(np.abs(self.back).ravel(), slope.sum(0).ravel(), 2 * WINDOW)[:2 * WINDOW]
+        to["distance"][:] = np.bincount(np.abs(_BACK).ravel(), slope.sum(0).ravel(), 2 * WINDOW)[:2 * WINDOW]
         return result
 
 
@@ -120,9 +118,8 @@ class Learner:
         """``ends`` says where each window's document ends; positions after it are not learned."""
         own, inside = matrices(self.weights), at[:, None] + np.arange(WINDOW) < ends[:, None]
         for k, (near, wanted, first) in enumerate(_batches(stream, at, fresh)):
-            asked = slice(self.steps % PREDICTED, None, PREDICTED)
-            counted = inside[k * TOGETHER:(k + 1) * TOGETHER, asked].ravel()
-            gradient = Pass(own, near, first, asked).gradient(wanted[:, asked].ravel(), counted)
+            counted = inside[k * TOGETHER:(k + 1) * TOGETHER].ravel()
+            gradient = Pass(own, near, first).gradient(wanted.ravel(), counted)
             self.steps += 1
             self.mean += np.float32(0.1) * (gradient - self.mean)
             self.square += np.float32(0.01) * (gradient * gradient - self.square)
@@ -137,5 +134,5 @@ def log_probabilities(weights: np.ndarray, stream: np.ndarray, starts: np.ndarra
     for k, (near, wanted, first) in enumerate(_batches(stream, at, fresh)):
         places = at[k * TOGETHER:(k + 1) * TOGETHER, None] + np.arange(WINDOW)
         # Windows come in order, so what one says past its document's end is replaced by the next.
-        result[places.ravel()] = Pass(own, near, first, slice(None)).probability(wanted.ravel())
+        result[places.ravel()] = Pass(own, near, first).probability(wanted.ravel())
     return np.log(result[:len(stream)])

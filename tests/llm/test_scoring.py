@@ -108,3 +108,12 @@ def test_words_of_the_same_classes_share_a_spelling():
     spelled = [tuple(model.classes[w]) for w in words]
     assert len(set(zip(spelled, hashes.tolist(), strict=True))) == len(set(spelled)) == len(set(hashes.tolist()))
     assert np.allclose(likely, [model.inside[w].sum() for w in words], atol=1e-4)
+
+
+def test_learns_from_every_position():
+    stream, starts = np.arange(1, attention.WINDOW + 1, dtype=np.uint8), np.array([0, attention.WINDOW])
+    weights = attention.first_weights(np.full(attention.CLASSES, 1 / attention.CLASSES))
+    learner = attention.Learner(weights, 0.01)
+    learner.learn(stream, *attention.windows(starts), starts[1:])
+    change = attention.matrices(learner.weights)["pair"] - attention.matrices(weights)["pair"]
+    assert change.any(axis=1).tolist() == [k < attention.WINDOW for k in range(attention.CLASSES)]
