@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import events
 from orderlake.streaming.drain import classify_records, split_and_clean
+from orderlake.streaming.live import good_stream_orders
 
 
 def brute_split(text):
@@ -182,3 +183,11 @@ def test_split_and_clean_keeps_every_piece(spark):
     pieces = classify_records(events.split_bodies(df, "body"))
     assert pieces.count() == 4
     assert pieces.where(F.col("complete")).count() == 3
+
+
+def test_payloads_are_parsed_once_however_often_filters_read_them(spark):
+    records = spark.createDataFrame([(json.dumps({"order_id": "made-up", "timestamp": "2024-01-02T03:04:05"}),), (None,)], "data string")
+    orders = good_stream_orders(records, keep=())
+    kept = orders.where("event_time > TIMESTAMP_NTZ '2024-01-01' AND order_id != customer_id IS NOT TRUE")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [r["order_id"] for r in kept.collect()] == ["made-up"]
