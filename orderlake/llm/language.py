@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.tables import kept
+from orderlake.llm.tables import kept, local_table
 
 #: Hash buckets of the n-grams.
 BITS = 16
@@ -71,7 +72,7 @@ def fit_languages(docs: DataFrame, most: int = MOST_TRAINING) -> LanguageModel:
     sizes = {r["lang"]: r["count"] for r in docs.where("lang IS NOT NULL").groupBy("lang").count().collect()}
     shares = training_shares(sizes, most)
     if sum(sizes.values()) > most:
-        limits = docs.sparkSession.createDataFrame([(lang, int(share * (1 << 40))) for lang, share in shares.items()], "lang string, below long")
+        limits = local_table(docs.sparkSession, [(lang, int(share * (1 << 40))) for lang, share in shares.items()], {"lang": pa.string(), "below": pa.int64()})
         labelled = (labelled.select("doc_id", "lang", "text").join(F.broadcast(limits), "lang")
                     .where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("below")))
     rows = (labelled.select("lang", "text").mapInPandas(_counted, "lang string, bucket int, n long")
@@ -121,7 +122,8 @@ def identify_languages(docs: DataFrame, training: Column | None = None, most: in
         kept("languages", dict)
         return pd.DataFrame([model.value.predict(text) for text in texts], columns=["lang_pred", "score"])
 
-    return docs.withColumn("_found", predicted("text")).withColumns(
+    # Spark would copy a deterministic function into each filter on its result, and predict every text twice.
+    return docs.withColumn("_found", predicted.asNondeterministic()("text")).withColumns(
         {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlake.llm.tables import kept, running_totals, written
+from orderlake.llm.tables import kept, local_table, running_totals, written
 
 LENGTH = 4096
 #: Lengths are rounded up to a multiple of this in the linear program.
@@ -28,7 +28,7 @@ REMEMBERED = 1_500_000
 #: A control character that no vocabulary joins with its neighbours.
 MARK = "\x1f"
 #: Texts split, and new words encoded, at a time.
-TEXTS, TOGETHER = 500, 20_000
+TEXTS, TOGETHER = 100, 2_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -114,7 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     pieces = written(token_pieces(docs, path, length, remembered), "pieces")
     rests = pieces.where(F.col("length") < length)
     spans, first = rest_places(dict(rests.groupBy("length").count().collect()), length)
-    places = spark.createDataFrame(spans, "length long, low long, high long, together long, before long, copies long, first long")
+    places = local_table(spark, spans, dict.fromkeys(["length", "low", "high", "together", "before", "copies", "first"], pa.int64()))
     piece = F.floor((F.col("rank") - F.col("low")) / F.col("together")) + F.col("before")
     placed = (running_totals(rests, ["length"], ["doc_id", "ids_crc32"], {"rank": F.lit(1)})
               .join(F.broadcast(places), "length").where("rank >= low AND rank < high")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.session import new_work_dir
@@ -30,6 +31,15 @@ def kept(key, make):
     return _kept[key]
 
 
+def local_table(spark: SparkSession, rows: Sequence[tuple], columns: dict[str, pa.DataType]) -> DataFrame:
+    """A small table of the driver's own rows.
+
+    Handed over as Arrow data: from Python tuples, executors would start more Python workers to read them.
+    """
+    arrays = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(columns.values())]
+    return spark.createDataFrame(pa.table(arrays, names=list(columns)))
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """The same rows read back from Parquet under the cluster's shared folder.
 

@@ -178,6 +178,19 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_readable_texts_are_predicted_once(spark, capsys):
+    """A second prediction for the filter would take another Python worker for each task."""
+    docs = spark.createDataFrame([(1, "made up", "one", None), (2, "12", None, None)], "doc_id long, text string, lang string, source string")
+    language.drop_unreadable(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_places_of_pieces_need_no_python_workers(docs, capsys):
+    packing.pack_documents(docs, TOKENIZER).explain()
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
 def test_mix_meets_targets(docs):
     found = by_id(mixing.mix_sources(docs))
     size = {d: len(brute.WORDS.findall(t or "")) for d, t in TEXTS.items()}
