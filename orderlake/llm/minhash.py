@@ -129,8 +129,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shingle.
 
     One document stands for all with the same set. The others of a band's bucket
-    are compared with its smallest id first, which most buckets of a large group
-    have in common. Where that leaves a bucket with several groups, the documents outside its main group are compared with those
+    are compared with its centre first: the document that meets the most others
+    over all bands. It lies near the middle of a large group, so most of the
+    group is linked with it, and most of the group's buckets have it in common. Where that leaves a bucket with several groups, the documents outside its main group are compared with those
     of all other groups, so no link between groups is lost and pairs inside a
     large group are never listed. Estimates from packed low bits sort out
     chance candidates; each link is confirmed on the full sets.
@@ -144,8 +145,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sets = written(sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first")), "sets")
     firsts = sketched.join(sets.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
     entries = firsts.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
-    shared = entries.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    entries = written(entries.join(shared, "band"), "entries")
+    shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    entries = written(entries.join(shared, "band"), "meetings")
+    met = entries.groupBy("id").agg(F.sum("n").alias("met"))
+    centres = entries.join(met, "id").groupBy("band").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("centre"))
+    entries = written(entries.join(centres, "band"), "entries")
     sketches = firsts.select(F.col("doc_id").alias("id"), "sketch", "bands")
 
     stars = entries.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()

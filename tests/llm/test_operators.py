@@ -77,6 +77,31 @@ def test_short_near_duplicates_are_all_linked(spark):
     assert [d for d, r in found.items() if r["component_id"] != d - d % 2] == []
 
 
+def test_large_groups_are_joined_through_their_middle(spark, monkeypatch):
+    # A made-up text of 200 words and edits of it; the text itself has the largest id, the most edited ones the smallest.
+    rng = random.Random(4)
+    base, texts = [f"w{k}" for k in range(200)], {}
+    for k in range(150):
+        near = base.copy()
+        for at in rng.sample(range(0, 200, 5), 4 - k // 40):
+            near[at] = f"x{k}"
+        texts[k] = " ".join(near)
+    texts[150] = " ".join(base)
+    listed, write = [], minhash.written
+
+    def counted(df, name):
+        out = write(df, name)
+        if name == "pairs":
+            listed.append(out.count())
+        return out
+
+    monkeypatch.setattr(minhash, "written", counted)
+    found = by_id(minhash.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert {d: (r["n_shingles"], r["component_id"]) for d, r in found.items()} == brute.near_groups(texts, 5, 80)
+    # Nothing inside the group is left for the second comparison, which lists pair by pair.
+    assert len(listed) == 2 and listed[1] == 0
+
+
 def test_exact_duplicates_match_a_dictionary(docs):
     for keep, best in (("smallest", min), ("largest", max)):
         found = by_id(exact.exact_duplicates(docs, keep))
